@@ -20,8 +20,8 @@ def _col(c) -> Column:
 
 def is_imputable(amount="amount_usd", status="status",
                  rejected: str = S.REJECTED) -> Column:
-    """True where a missing amount belongs to a rejected transaction."""
-    return _col(amount).isNull() & (_col(status) == F.lit(rejected))
+    """True where a missing amount belongs to a rejected transaction; never null."""
+    return _col(amount).isNull() & F.coalesce(_col(status) == F.lit(rejected), F.lit(False))
 
 
 def impute_rejected(amount="amount_usd", status="status",
