@@ -25,16 +25,17 @@ from spendscope.functions.timefns import wall_seconds
 _NULL_TIME_SEGMENT = 2**62
 
 
-def with_previous(df: DataFrame, key: str = "customer_id", ts: str = "txn_ts",
+def with_previous(df: DataFrame, key: str | Sequence[str] = "customer_id", ts: str = "txn_ts",
                   tie: str = "txn_id", carry: Sequence[str] = ("amount_usd",),
                   prefix: str = "prev_", segment_seconds: int = 3600) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the values of the row before.
 
-    Rows are ordered per ``key`` by ``ts`` ascending with nulls last, then by
+    ``key`` is one column or several. Rows are ordered per key by ``ts`` ascending with nulls last, then by
     ``tie`` (which must be unique per key). The first row of each key gets
     nulls. The result equals ``lag(c).over(partitionBy(key).orderBy(ts, tie))``.
     """
     carry = list(carry)
+    keys = [key] if isinstance(key, str) else list(key)
     seg = F.when(F.col(ts).isNull(), F.lit(_NULL_TIME_SEGMENT)).otherwise(
         F.floor(wall_seconds(F.col(ts)) / F.lit(segment_seconds))).cast("long")
     order_key = F.struct(F.col(ts).isNull().alias("_ts_null"), F.col(ts).alias("_ts"),
@@ -42,19 +43,19 @@ def with_previous(df: DataFrame, key: str = "customer_id", ts: str = "txn_ts",
     rows = df.withColumn("_seg", seg)
 
     # Last row of every (key, segment): partial aggregation before the shuffle.
-    last = (rows.groupBy(key, "_seg")
+    last = (rows.groupBy(*keys, "_seg")
                 .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order_key).alias("_last")))
     # Predecessor segment's last row, handed to the next non-empty segment.
     handoff = (last.withColumn("_from", F.lag("_last").over(
-                    Window.partitionBy(key).orderBy("_seg")))
+                    Window.partitionBy(*keys).orderBy("_seg")))
                    .where(F.col("_from").isNotNull())
-                   .select(key, "_seg", *[F.col("_from")[c].alias(c) for c in carry]))
+                   .select(*keys, "_seg", *[F.col("_from")[c].alias(c) for c in carry]))
 
     marked_rows = rows.withColumn("_handoff", F.lit(False))
     marked_handoff = handoff.withColumn("_handoff", F.lit(True))
     both = marked_rows.unionByName(marked_handoff, allowMissingColumns=True)
 
-    w = (Window.partitionBy(key, "_seg")
+    w = (Window.partitionBy(*keys, "_seg")
                .orderBy(F.col("_handoff").desc(), F.col(ts).asc_nulls_last(), F.col(tie).asc()))
     out = both
     for c in carry:

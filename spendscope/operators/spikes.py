@@ -23,15 +23,18 @@ REPORT_COLUMNS = ("txn_id", "customer_id", "txn_ts", "prev_amount", "current_amo
 
 
 def approved_with_previous(rows: DataFrame, approved_value: str = S.APPROVED,
-                           segment_seconds: int = 3600) -> DataFrame:
+                           segment_seconds: int = 3600, batch_keys=()) -> DataFrame:
     """Approved rows with the previous approved row's amount, id and time.
 
     Adds ``prev_amount``, ``prev_txn_id`` and ``prev_txn_ts``; per customer the
-    order is ``txn_ts`` ascending with nulls last, then ``txn_id``.
+    order is ``txn_ts`` ascending with nulls last, then ``txn_id``. With
+    ``batch_keys`` (e.g. a business date) each batch is its own history.
     """
+    batch_keys = list(batch_keys)
     slim = approved(rows, approved_value=approved_value).select(
-        "txn_id", "customer_id", "txn_ts", "amount_usd")
-    out = with_previous(slim, carry=("amount_usd", "txn_id", "txn_ts"),
+        *batch_keys, "txn_id", "customer_id", "txn_ts", "amount_usd")
+    out = with_previous(slim, key=[*batch_keys, "customer_id"],
+                        carry=("amount_usd", "txn_id", "txn_ts"),
                         prefix="prev_", segment_seconds=segment_seconds)
     return out.withColumnRenamed("prev_amount_usd", "prev_amount")
 
