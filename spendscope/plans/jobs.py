@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators.modeling import rejoin_star
-from spendscope.plans import daily, history_jobs
+from spendscope.plans import daily, history_jobs, ingest
 from spendscope.session import scratch_path
 from spendscope.sources import sinks, tables
 
@@ -102,3 +102,17 @@ def customer_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customer dimension extended with the feed's customers, written back."""
     return history_jobs.merge_customer_dim(spark, tables.card_txn(spark, folder),
                                            _store(spark, folder))
+
+
+def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the raw delivery files that parse completely."""
+    result = ingest.ingest_feed(spark, tables.feed_lines(spark, folder),
+                                scratch_path(spark, "ingest"))
+    return result.accepted
+
+
+def csv_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw delivery files that fail parsing, with first bad line and reason."""
+    result = ingest.ingest_feed(spark, tables.feed_lines(spark, folder),
+                                scratch_path(spark, "ingest"))
+    return result.quarantine
