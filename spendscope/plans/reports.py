@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope import schema as S
-from spendscope.operators import audits, checks, history, modeling, sketches, spikes
+from spendscope.operators import audits, checks, history, modeling, scoring, sketches, spikes
 from spendscope.operators.cleaning import clean_rows, impute_rejected_amounts
 from spendscope.operators.ordering import keep_first, number_rows
+from spendscope.session import cut_lineage
 from spendscope.sources import tables
 
 
@@ -81,7 +82,6 @@ def clean_and_model_star(spark: SparkSession, folder: str) -> DataFrame:
     The clean rows are materialised once, so the two dimensions and the fact
     are computed from the same rows without re-running deduplication.
     """
-    from spendscope.session import cut_lineage
     star = modeling.build_star(cut_lineage(_clean(spark, folder, flag=True)))
     return star.fact
 
@@ -277,3 +277,11 @@ def fact_history_append_new_ids(spark: SparkSession, folder: str) -> DataFrame:
     dim = _merged_merchant_dim(spark, folder, flagged)
     return history.append_new_facts(tables.prior_fact(spark, folder),
                                     history.feed_facts(flagged, dim))
+
+
+# --- scoring --------------------------------------------------------------------
+
+def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved feed rows scored against each customer's stored spending history."""
+    return scoring.spend_anomaly_scores(tables.prior_fact(spark, folder),
+                                        _clean(spark, folder))
