@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else as is.
+    """``df`` as a broadcast lookup table if it has at most ``max_rows`` rows, else as is.
 
     Used for lookup tables (merchant types, file manifests) joined to the
     feed: a shuffled join on such a key would send every row of a popular key
-    to one task. The check counts at most ``max_rows + 1`` rows. Above the
-    bound the join stays a shuffled join, where adaptive execution can still
-    split skewed partitions.
+    to one task. At most ``max_rows + 1`` rows are fetched; when the table
+    fits, those rows become the broadcast side, so the lookup table is
+    computed once rather than again inside the join. Above the bound the join
+    stays a shuffled join, where adaptive execution can split skewed
+    partitions.
     """
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if fits else df
+    fetched = df.limit(max_rows + 1).collect()
+    if len(fetched) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(fetched, df.schema))
