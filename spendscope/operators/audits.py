@@ -88,9 +88,11 @@ def file_quality_summary(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("amount_usd").isNull()).alias("missing_amounts"),
         F.count_if(flagged).alias("flagged"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
+    # The file of an id's first row is its smallest file name, as the file
+    # leads the order; a plain minimum keeps this a hash aggregation.
     firsts = (feed.groupBy("txn_id")
-                  .agg(F.min(F.struct("source_file", "source_line")).alias("first"))
-                  .groupBy(F.col("first.source_file").alias("source_file"))
+                  .agg(F.min("source_file").alias("source_file"))
+                  .groupBy("source_file")
                   .agg(count_rows().alias("first_rows")))
     joined = per_file.join(firsts, "source_file", "left")
     return joined.select(

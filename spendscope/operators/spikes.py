@@ -23,16 +23,19 @@ REPORT_COLUMNS = ("txn_id", "customer_id", "txn_ts", "prev_amount", "current_amo
 
 
 def approved_with_previous(rows: DataFrame, approved_value: str = S.APPROVED,
-                           segment_seconds: int = 3600, batch_keys=()) -> DataFrame:
+                           segment_seconds: int = 3600, batch_keys=(),
+                           keep=()) -> DataFrame:
     """Approved rows with the previous approved row's amount, id and time.
 
     Adds ``prev_amount``, ``prev_txn_id`` and ``prev_txn_ts``; per customer the
     order is ``txn_ts`` ascending with nulls last, then ``txn_id``. With
     ``batch_keys`` (e.g. a business date) each batch is its own history.
+    Only the columns the report needs travel through the shuffle, plus
+    ``keep``.
     """
     batch_keys = list(batch_keys)
     slim = approved(rows, approved_value=approved_value).select(
-        *batch_keys, "txn_id", "customer_id", "txn_ts", "amount_usd")
+        *batch_keys, "txn_id", "customer_id", "txn_ts", "amount_usd", *keep)
     out = with_previous(slim, key=[*batch_keys, "customer_id"],
                         carry=("amount_usd", "txn_id", "txn_ts"),
                         prefix="prev_", segment_seconds=segment_seconds)
@@ -89,19 +92,25 @@ def spike_predecessors(rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
         "current_amount", "increase_factor")
 
 
-def flag_and_spike_alerts(flagged_rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
+def flag_and_spike_alerts(flagged_rows: DataFrame, factor=S.SPIKE_FACTOR,
+                          approved_value: str = S.APPROVED) -> DataFrame:
     """Cleaned rows that are flagged as unusual, a spend spike, or both.
 
     ``flagged_rows`` are clean rows carrying ``is_unusual_amount``. Spikes are
-    marked by id and joined back with a left join on the unique ``txn_id``.
+    approved rows, so approved rows take their spike mark from the
+    predecessor step (which carries the flag along) and other rows can only
+    be flagged: the two parts are unioned, with no join back on the id.
     """
-    spikes = (mark_spikes(approved_with_previous(flagged_rows), factor)
-              .select("txn_id", F.lit(True).alias("is_spike")))
-    joined = flagged_rows.join(spikes, "txn_id", "left")
-    return (joined.withColumn("is_spike", F.coalesce(F.col("is_spike"), F.lit(False)))
-                  .where(F.col("is_unusual_amount") | F.col("is_spike"))
-                  .select("txn_id", "customer_id", "txn_ts", "amount_usd",
-                          "is_unusual_amount", "is_spike"))
+    cols = ("txn_id", "customer_id", "txn_ts", "amount_usd", "is_unusual_amount", "is_spike")
+    approved_part = (approved_with_previous(flagged_rows, approved_value,
+                                            keep=("is_unusual_amount",))
+                     .withColumn("is_spike", spike_condition(factor))
+                     .where(F.col("is_unusual_amount") | F.col("is_spike")))
+    other_part = (flagged_rows
+                  .where(~F.coalesce(F.col("status") == F.lit(approved_value), F.lit(False))
+                         & F.col("is_unusual_amount"))
+                  .withColumn("is_spike", F.lit(False)))
+    return approved_part.select(*cols).unionByName(other_part.select(*cols))
 
 
 def customer_spike_summary(rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
