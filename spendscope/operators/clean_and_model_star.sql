@@ -1,4 +1,4 @@
--- Fact table of the star built from the cleaned feed (DuckDB reference query);
+-- Fact table of the star built from the cleaned feed (equivalent DuckDB query);
 -- (source_file, source_line) order, rejected missing amounts set to 0.00.
 WITH clean AS (
     SELECT source_file, source_line, txn_id, customer_id, txn_ts, merchant_type, status,

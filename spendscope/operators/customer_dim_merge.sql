@@ -1,4 +1,4 @@
--- DuckDB reference query; clean rows are the first row per txn_id in
+-- Equivalent DuckDB query; clean rows are the first row per txn_id in
 -- (source_file, source_line) order, rejected missing amounts set to 0.00.
 WITH clean AS (
     SELECT source_file, source_line, txn_id, customer_id, txn_ts, merchant_type, status,

@@ -1,4 +1,4 @@
--- Copies, versions and files of each repeated transaction id (DuckDB reference query).
+-- Copies, versions and files of each repeated transaction id (equivalent DuckDB query).
 SELECT txn_id, count(*) AS copies,
        count(DISTINCT {'c': customer_id, 't': txn_ts, 'a': amount_usd, 'm': merchant_type, 's': status})
            AS versions,

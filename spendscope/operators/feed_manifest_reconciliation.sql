@@ -1,4 +1,4 @@
--- Announced delivery files against arrived lines (DuckDB reference query).
+-- Announced delivery files against arrived lines (equivalent DuckDB query).
 WITH arrived AS (SELECT source_file AS file_name, count(*) AS actual_rows
                  FROM card_txn GROUP BY source_file)
 SELECT coalesce(f.file_name, a.file_name) AS file_name, f.business_date, f.declared_rows,

@@ -1,4 +1,4 @@
--- Data quality per delivery file (DuckDB reference query).
+-- Data quality per delivery file (equivalent DuckDB query).
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY source_file, source_line) AS rn
     FROM card_txn

@@ -1,4 +1,4 @@
--- Stored fact rows whose customer or merchant id has no dimension row (DuckDB reference query).
+-- Stored fact rows whose customer or merchant id has no dimension row (equivalent DuckDB query).
 SELECT DISTINCT txn_id, customer_id, merchant_id, 'customer' AS violation
 FROM prior_fact f
 WHERE customer_id IS NOT NULL

@@ -1,4 +1,4 @@
--- Rejected rows with a missing amount get 0.00 (DuckDB reference query).
+-- Rejected rows with a missing amount get 0.00 (equivalent DuckDB query).
 SELECT txn_id, status,
        CASE WHEN amount_usd IS NULL AND status = 'rechazada'
             THEN CAST(0 AS DECIMAL(18,2)) ELSE amount_usd END AS amount_usd,

@@ -1,4 +1,4 @@
--- Missing amounts per status of the deduplicated feed (DuckDB reference query).
+-- Missing amounts per status of the deduplicated feed (equivalent DuckDB query).
 WITH dedup AS (
     SELECT * FROM card_txn
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY source_file, source_line) = 1

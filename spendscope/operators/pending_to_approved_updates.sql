@@ -1,4 +1,4 @@
--- Ids first delivered pending and later re-sent approved (DuckDB reference query).
+-- Ids first delivered pending and later re-sent approved (equivalent DuckDB query).
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY source_file, source_line) AS rn
     FROM card_txn

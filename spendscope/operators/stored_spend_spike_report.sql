@@ -1,4 +1,4 @@
--- Spend-spike report over the stored fact rows as stored (DuckDB reference query).
+-- Spend-spike report over the stored fact rows as stored (equivalent DuckDB query).
 WITH history AS (SELECT * FROM prior_fact),
 prev AS (
     SELECT txn_id, customer_id, txn_ts, amount_usd,

@@ -1,4 +1,4 @@
--- Repeated or null primary keys of the stored star tables (DuckDB reference query).
+-- Repeated or null primary keys of the stored star tables (equivalent DuckDB query).
 SELECT 'prior_fact' AS table_name, txn_id AS key_value, count(*) AS row_count
 FROM prior_fact GROUP BY txn_id HAVING count(*) > 1 OR txn_id IS NULL
 UNION ALL

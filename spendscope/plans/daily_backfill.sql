@@ -1,5 +1,5 @@
 -- Per business date, an independent spend-spike report over that date's
--- announced files (DuckDB reference query).
+-- announced files (equivalent DuckDB query).
 WITH dated AS (
     SELECT t.*, f.business_date
     FROM card_txn t JOIN feed_files f ON f.file_name = t.source_file

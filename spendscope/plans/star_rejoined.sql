@@ -1,5 +1,5 @@
 -- Clean fact rows with their merchant type in place of the surrogate id: what
--- a stored star joined back to its dimensions returns (DuckDB reference query).
+-- a stored star joined back to its dimensions returns (equivalent DuckDB query).
 WITH clean AS (
     SELECT txn_id, customer_id, txn_ts, merchant_type, status,
            CASE WHEN amount_usd IS NULL AND status = 'rechazada'

@@ -1,4 +1,4 @@
--- Typed rows of raw delivery files that parse completely (DuckDB reference
+-- Typed rows of raw delivery files that parse completely (equivalent DuckDB
 -- query). Columns bind by each file's header name.
 WITH parsed AS (
     SELECT file_name, line_no,

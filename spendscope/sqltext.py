@@ -1,4 +1,4 @@
-"""Reference SQL texts shipped beside the jobs they describe.
+"""Equivalent SQL texts shipped beside the jobs they describe.
 
 Some jobs come with an equivalent query in plain SQL (DuckDB dialect) over
 the same tables, stored as ``<name>.sql`` next to the job's module. The tests
@@ -13,10 +13,10 @@ _ROOT = Path(__file__).parent
 
 
 def sql_files() -> dict[str, Path]:
-    """All reference SQL files of the package, by name."""
+    """All equivalent SQL files of the package, by name."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
 def sql_text(name: str) -> str:
-    """The text of the reference SQL file ``name``."""
+    """The text of the equivalent SQL file ``name``."""
     return sql_files()[name].read_text()

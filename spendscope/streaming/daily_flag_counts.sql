@@ -1,5 +1,5 @@
 -- Per transaction date of the cleaned feed: rows, flagged rows and the sum of
--- approved amounts (DuckDB reference query).
+-- approved amounts (equivalent DuckDB query).
 WITH clean AS (
     SELECT txn_ts, status, merchant_type,
            CASE WHEN amount_usd IS NULL AND status = 'rechazada'

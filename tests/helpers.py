@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL with DuckDB and compare rows."""
+"""Comparison helpers: run equivalent SQL with DuckDB and compare rows."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from spendscope import schema as S
 from spendscope.operators.checks import KeyViolation
 from spendscope.plans import daily, history_jobs, jobs
 from spendscope.sources import sinks, tables
-from spendscope.sqlref import sql_text
+from spendscope.sqltext import sql_text
 
 JOB_SQL = {
     "daily_run": ("spend_spikes", True),
@@ -29,7 +29,7 @@ JOB_SQL = {
 
 
 @pytest.mark.parametrize("name", sorted(JOB_SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_equivalent_sql(spark, data_dir, name):
     folder = str(data_dir / "odd")
     sql_name, ordered = JOB_SQL[name]
     got = rows(getattr(jobs, name)(spark, folder))
