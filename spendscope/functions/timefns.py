@@ -19,6 +19,6 @@ def at_time_of_day(day: Column, hhmmss: str) -> Column:
 
 
 def date_in_name(name: Column, prefix: str = "txn_") -> Column:
-    """The ``yyyyMMdd`` date written right after ``prefix`` in a file name."""
+    """The ``yyyyMMdd`` date written right after ``prefix`` in a file name; null if none."""
     digits = F.regexp_extract(name, prefix + r"(\d{8})", 1)
-    return F.to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")

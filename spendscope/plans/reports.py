@@ -72,8 +72,12 @@ def dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_transaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact table of the cleaned feed."""
-    return modeling.build_star(_clean(spark, folder, flag=True)).fact
+    """Fact table of the cleaned feed.
+
+    The clean rows feed both the merchant dimension and the fact rows, so
+    they are materialised once.
+    """
+    return modeling.build_star(cut_lineage(_clean(spark, folder, flag=True))).fact
 
 
 def clean_and_model_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +113,8 @@ def spike_predecessors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_and_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows that are flagged, spikes, or both."""
-    return spikes.flag_and_spike_alerts(_clean(spark, folder, flag=True))
+    """Clean rows that are flagged, spikes, or both (clean rows computed once)."""
+    return spikes.flag_and_spike_alerts(cut_lineage(_clean(spark, folder, flag=True)))
 
 
 def customer_spike_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +241,8 @@ def _merged_merchant_dim(spark: SparkSession, folder: str, clean: DataFrame) ->
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    flagged = _clean(spark, folder, flag=True)
+    # The clean rows feed the merged dimension and the fact rows: computed once.
+    flagged = cut_lineage(_clean(spark, folder, flag=True))
     dim = _merged_merchant_dim(spark, folder, flagged)
     return history.upsert_facts(tables.prior_fact(spark, folder),
                                 history.feed_facts(flagged, dim))
