@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Read from the running context, or from ``spark.checkpoint.dir``. Jobs that
     cut lineage or stage intermediate tables write there, because executors
     may be lost at any time and a machine-local folder would not survive it.
+    Only when the session runs in local mode (every task on this machine)
+    and no folder is set is a new local folder used.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="spendscope-checkpoints-")
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    return found
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
