@@ -36,7 +36,13 @@ def _checked(value, parsed, what: str):
 
 
 def read_transactions(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Typed feed rows (the ``card_txn`` columns) from delivery CSV files."""
+    """Typed feed rows (the ``card_txn`` columns) from delivery CSV files.
+
+    Sets ``spark.sql.csv.parser.columnPruning.enabled`` to false on the
+    session: with pruning, rows with too few or too many fields pass
+    unnoticed when only some columns are read.
+    """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("enforceSchema", False).option("mode", "FAILFAST")
            .option("escape", '"').csv(path))
