@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows
@@ -83,3 +84,24 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path):
         F.count(F.lit(1)), F.count_if("is_unusual_amount"),
         F.sum(F.when(F.col("status") == "aprobada", F.col("amount_usd"))).cast("decimal(28,2)")))
     assert_same_rows(rows(feed_stream.read_daily_counts(spark, counts)), want_counts)
+
+
+def test_replayed_batch_after_a_failed_sink_emits_no_id_twice(spark, tmp_path):
+    live, ck, firsts = str(tmp_path / "live"), str(tmp_path / "ck"), str(tmp_path / "firsts")
+    names = sorted(DAYS)
+    frames = [_write_day(spark, name, DAYS[name], live, i + 1) for i, name in enumerate(names)]
+    failures = []
+
+    def failing_once(new_rows, batch_id):
+        feed_stream.first_copy_sink(firsts)(new_rows, batch_id)
+        if not failures:
+            failures.append(batch_id)
+            raise RuntimeError("sink stopped after writing")  # a crash after the write
+
+    with pytest.raises(Exception):
+        feed_stream.run_feed_stream(spark, live, ck, failing_once)
+    feed_stream.run_feed_stream(spark, live, ck, failing_once)
+    got = rows(feed_stream.read_first_copies(spark, firsts))
+    want = rows(keep_first(frames[0].unionByName(frames[1])))
+    assert_same_rows(got, want)
+    assert len(got) == len({r[2] for r in got})
