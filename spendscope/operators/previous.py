@@ -61,3 +61,24 @@ def with_previous(df: DataFrame, key: str | Sequence[str] = "customer_id", ts: s
     for c in carry:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
     return out.where(~F.col("_handoff")).drop("_seg", "_handoff")
+
+
+def segment_seconds_for(df: DataFrame, ts: str = "txn_ts", target_rows: int = 5_000_000,
+                        hot_share: float = 1 / 3) -> int:
+    """A segment width that keeps every (key, segment) under ``target_rows`` rows.
+
+    Sized for the worst case the jobs plan for: one key holding ``hot_share``
+    of all rows, spread over the whole time span. Small inputs get one
+    segment per key (no hand-offs at all); very large ones get segments of a
+    few seconds. Runs one aggregation (count, first and last time) over
+    ``df``, so use it on materialised rows.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.min(wall_seconds(F.col(ts))).alias("lo"),
+                   F.max(wall_seconds(F.col(ts))).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if not n or lo is None:
+        return 86_400
+    span = max(hi - lo, 1)
+    width = span * target_rows / max(n * hot_share, 1.0)
+    return int(min(max(width, 1), span + 1))

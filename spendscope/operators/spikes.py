@@ -78,10 +78,14 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def spend_spikes(rows: DataFrame, factor=S.SPIKE_FACTOR, missing_amount: str = "skip",
-                 ordered: bool = True) -> DataFrame:
-    """The spend-spike report over cleaned (or stored) transaction rows."""
-    report = mark_spikes(approved_with_previous(rows), factor, missing_amount).select(
-        *REPORT_COLUMNS)
+                 ordered: bool = True, segment_seconds: int = 3600) -> DataFrame:
+    """The spend-spike report over cleaned (or stored) transaction rows.
+
+    ``segment_seconds`` bounds the work per task of the predecessor step
+    (see :func:`spendscope.operators.previous.segment_seconds_for`).
+    """
+    with_prev = approved_with_previous(rows, segment_seconds=segment_seconds)
+    report = mark_spikes(with_prev, factor, missing_amount).select(*REPORT_COLUMNS)
     return sort_report(report) if ordered else report
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows
+from spendscope.operators import spikes
+from spendscope.operators.cleaning import clean_rows
 from spendscope.operators.ordering import keep_first, number_rows
-from spendscope.operators.previous import with_previous
+from spendscope.operators.previous import segment_seconds_for, with_previous
+from spendscope.sources import tables
 
 
 def _random_rows(seed: int, n: int = 3000):
@@ -64,3 +67,12 @@ def test_keep_first_picks_file_order_and_is_idempotent(spark):
     assert sorted(rows(once)) == [("a.csv", 3, "T2", "first"), ("a.csv", 5, "T3", "only"),
                                   ("a.csv", 9, "T1", "first")]
     assert sorted(rows(keep_first(once))) == sorted(rows(once))
+
+
+def test_spike_report_does_not_depend_on_segment_width(spark, data_dir):
+    clean = clean_rows(tables.card_txn(spark, str(data_dir / "odd"))).cache()
+    widths = [60, 3600, 86_400 * 400, segment_seconds_for(clean)]
+    reports = [rows(spikes.spend_spikes(clean, segment_seconds=w)) for w in widths]
+    assert all(r == reports[0] for r in reports[1:])
+    # Small inputs need no segmentation: one segment spans all their time.
+    assert segment_seconds_for(clean) > 30 * 86_400
