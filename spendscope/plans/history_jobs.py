@@ -33,8 +33,12 @@ def _replace(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataF
 
 def merge_merchant_dim(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Extend the stored merchant dimension with the feed's new types; return it."""
+    return _merge_merchant_dim(spark, clean_rows(feed), store)
+
+
+def _merge_merchant_dim(spark: SparkSession, clean: DataFrame, store: str) -> DataFrame:
     stored = sinks.read_stored(spark, store, "dim_merchant")
-    merged = history.merge_merchant_dim(stored, clean_rows(feed))
+    merged = history.merge_merchant_dim(stored, clean)
     return _replace(spark, merged, store, "dim_merchant")
 
 
@@ -47,7 +51,7 @@ def merge_customer_dim(spark: SparkSession, feed: DataFrame, store: str) -> Data
 
 def _feed_facts(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     flagged = cut_lineage(clean_rows(feed, flag=True))
-    dim = merge_merchant_dim(spark, flagged, store)
+    dim = _merge_merchant_dim(spark, flagged, store)
     return history.feed_facts(flagged, dim)
 
 
