@@ -17,15 +17,19 @@ is exactly-once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope import schema as S
 from spendscope.functions import rules
 from spendscope.operators import spikes
 from spendscope.operators.cleaning import impute_rejected_amounts
+from spendscope.operators.previous import with_previous
+from spendscope.session import cut_lineage
 
 _PAYLOAD = ("customer_id", "txn_ts", "amount_usd", "merchant_type", "status")
 
@@ -136,45 +140,105 @@ def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
         F.sum("approved_amount").cast("decimal(28,2)").alias("approved_amount"))
 
 
-def spike_sink(work: str, buckets: int = 16):
-    """Keep clean first copies by customer bucket and refresh the report of touched buckets.
-
-    A late row can change the predecessor of rows already reported, so the
-    report of every customer bucket a batch touches is recomputed from that
-    bucket's clean rows and replaces the bucket's previous report (dynamic
-    partition overwrite); untouched buckets are not read or written. Each
-    touched bucket also gets one marker row (null ``txn_id``), so a bucket
-    whose spikes all disappeared is still replaced. ``buckets`` is part of
-    the stored layout and must stay the same for the life of the stream.
+# Stored layouts of the streaming spike report (partition columns last).
+_CLEAN = T.StructType(S.CARD_TXN.fields + [T.StructField("txn_date", T.DateType()),
+                                            T.StructField("batch_id", T.LongType())])
+_DAY_LAST = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("last", T.StructType([
+        T.StructField("txn_id", T.StringType()),
+        T.StructField("txn_ts", T.TimestampNTZType()),
+        T.StructField("amount_usd", S.AMOUNT_TYPE)])),
+    T.StructField("txn_date", T.DateType()),
+])
+_REPORT = T.StructType(S.SPIKE_REPORT.fields + [T.StructField("txn_date", T.DateType())])
+# Stands for "after every date" when a batch only brings rows without a time.
+_AFTER_ALL_DATES = dt.date(9999, 12, 31)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*columns).parquet(path))
+
+
+def spike_sink(work: str):
+    """Keep clean first copies and refresh the spend-spike report from the earliest new row.
+
+    A new row can only change the report from its own place in its
+    customer's timeline onwards (it may become a later row's predecessor).
+    So each batch recomputes, for the customers it touched, their approved
+    rows dated on or after the batch's earliest new date (and rows without a
+    time, which come last), seeded with each customer's last approved row
+    before that date. Seeds come from a small table holding each customer's
+    last approved row per day, refreshed for the dates a batch touches. Work
+    per batch is bounded by how late rows arrive, not by the history length.
+
+    Stored under ``work``: ``clean`` (by txn_date and batch), ``day_last``
+    (by txn_date) and ``report`` (by txn_date; one marker row with a null
+    ``txn_id`` per rewritten date, so a date whose spikes all vanished is
+    still replaced).
     """
-    clean_dir, report_dir = f"{work}/clean", f"{work}/report"
+    clean_dir, days_dir, report_dir = f"{work}/clean", f"{work}/day_last", f"{work}/report"
 
     def sink(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        def bucket_of(col):
-            return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
+        # Writing no rows creates a missing store and replaces no partition.
+        _overwrite_partitions(spark.createDataFrame([], _REPORT), report_dir, "txn_date")
         clean = (impute_rejected_amounts(rows)
-                 .withColumn("bucket", bucket_of(F.col("customer_id")))
-                 .withColumn("batch_id", F.lit(batch_id)))
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("bucket", "batch_id").parquet(clean_dir))
-        stored = spark.read.parquet(clean_dir)
-        touched = (stored.where((F.col("batch_id") == batch_id)
-                                & (F.col("status") == S.APPROVED))
-                         .select("bucket").distinct())
-        history = stored.join(touched, "bucket", "left_semi")
-        report = (spikes.spend_spikes(history, ordered=False)
-                  .withColumn("bucket", bucket_of(F.col("customer_id"))))
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in S.SPIKE_REPORT.fields], "bucket")
-        (report.unionByName(markers)
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("bucket").parquet(report_dir))
+                 .withColumn("txn_date", F.to_date("txn_ts"))
+                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        _overwrite_partitions(clean, clean_dir, "txn_date", "batch_id")
+        stored = (spark.read.schema(_CLEAN).parquet(clean_dir)
+                  .where(F.col("status") == S.APPROVED))
+        new = stored.where(F.col("batch_id") == batch_id)
+        # One row per date a batch touched: bounded by the number of days.
+        touched = [r[0] for r in new.select("txn_date").distinct().collect()]
+        timed = sorted(d for d in touched if d is not None)
+
+        day_last = (stored.where(F.col("txn_date").isin(timed))
+                    .groupBy("customer_id", "txn_date")
+                    .agg(F.max_by(F.struct("txn_id", "txn_ts", "amount_usd"),
+                                  F.struct("txn_ts", "txn_id")).alias("last")))
+        _overwrite_partitions(day_last.select(*[f.name for f in _DAY_LAST.fields]),
+                              days_dir, "txn_date")
+        if not touched:
+            return
+
+        start = timed[0] if timed else _AFTER_ALL_DATES
+        in_range = (F.col("txn_date") >= F.lit(start)) | F.col("txn_date").isNull()
+        affected = new.select("customer_id").distinct()
+        seeds = (spark.read.schema(_DAY_LAST).parquet(days_dir)
+                 .where(F.col("txn_date") < F.lit(start))
+                 .join(affected, "customer_id", "left_semi")
+                 .groupBy("customer_id")
+                 .agg(F.max_by("last", F.struct("last.txn_ts", "last.txn_id")).alias("s"))
+                 .select("customer_id", "s.txn_id", "s.txn_ts", "s.amount_usd",
+                         F.lit(True).alias("_seed")))
+        timeline = (stored.where(in_range).join(affected, "customer_id", "left_semi")
+                    .select("customer_id", "txn_id", "txn_ts", "amount_usd",
+                            F.lit(False).alias("_seed"))
+                    .unionByName(seeds))
+        with_prev = (with_previous(timeline, carry=("amount_usd", "txn_id", "txn_ts"))
+                     .withColumnRenamed("prev_amount_usd", "prev_amount"))
+        fresh = (spikes.mark_spikes(with_prev).where(~F.col("_seed"))
+                 .select(*spikes.REPORT_COLUMNS)
+                 .withColumn("txn_date", F.to_date("txn_ts")))
+
+        previous = spark.read.schema(_REPORT).parquet(report_dir).where(in_range)
+        kept = (previous.where(F.col("txn_id").isNotNull())
+                .join(affected, "customer_id", "left_anti"))
+        dates = previous.select("txn_date").unionByName(fresh.select("txn_date")).distinct()
+        markers = dates.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in S.SPIKE_REPORT.fields], "txn_date")
+        merged = cut_lineage(kept.select(*[f.name for f in _REPORT.fields])
+                             .unionByName(fresh).unionByName(markers))
+        _overwrite_partitions(merged, report_dir, "txn_date")
+
     return sink
 
 
 def read_spike_report(spark: SparkSession, work: str) -> DataFrame:
     """The current spend-spike report, in report order."""
-    report = spark.read.parquet(f"{work}/report").where(F.col("txn_id").isNotNull())
+    report = (spark.read.schema(_REPORT).parquet(f"{work}/report")
+              .where(F.col("txn_id").isNotNull()))
     return spikes.sort_report(report.select(*spikes.REPORT_COLUMNS))

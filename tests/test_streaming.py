@@ -59,7 +59,7 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path):
         new_rows.persist()
         feed_stream.first_copy_sink(firsts)(new_rows, batch_id)
         feed_stream.daily_count_sink(counts)(new_rows, batch_id)
-        feed_stream.spike_sink(work, buckets=4)(new_rows, batch_id)
+        feed_stream.spike_sink(work)(new_rows, batch_id)
         new_rows.unpersist()
 
     names = sorted(DAYS)
