@@ -160,3 +160,21 @@ def prior_flag_recheck(fact: DataFrame, dim_merchant: DataFrame) -> DataFrame:
                   .select("txn_id", "merchant_id", "amount_usd",
                           F.col("is_unusual_amount").alias("stored_flag"),
                           "expected_flag"))
+
+
+def customer_daily_spend(flagged_clean: DataFrame, approved_value: str = S.APPROVED,
+                         rejected: str = S.REJECTED) -> DataFrame:
+    """Per customer and transaction date: approved count and total, rejected and flagged rows.
+
+    A combining aggregation over clean rows with a time: partial sums before
+    the shuffle, so a very active customer costs one row per map task.
+    """
+    is_approved = F.coalesce(F.col("status") == approved_value, F.lit(False))
+    return (flagged_clean.where(F.col("txn_ts").isNotNull())
+            .groupBy("customer_id", F.to_date("txn_ts").alias("txn_date"))
+            .agg(F.count_if(is_approved).alias("approved_count"),
+                 F.sum(F.when(is_approved, F.col("amount_usd"))).cast("decimal(28,2)")
+                  .alias("approved_amount"),
+                 F.count_if(F.coalesce(F.col("status") == rejected, F.lit(False)))
+                  .alias("rejected_count"),
+                 F.count_if("is_unusual_amount").alias("flagged_count")))

@@ -142,6 +142,11 @@ def history_spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return spikes.spend_spikes(_history(spark, folder))
 
 
+def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and date: approved count and total, rejected and flagged rows."""
+    return audits.customer_daily_spend(_clean(spark, folder, flag=True))
+
+
 def tied_approved_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Approved rows of one customer sharing a time, ordered only by id."""
     return audits.tied_approved_timestamps(_clean(spark, folder))
