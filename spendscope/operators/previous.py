@@ -30,9 +30,10 @@ def with_previous(df: DataFrame, key: str | Sequence[str] = "customer_id", ts: s
                   prefix: str = "prev_", segment_seconds: int = 3600) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the values of the row before.
 
-    ``key`` is one column or several. Rows are ordered per key by ``ts`` ascending with nulls last, then by
-    ``tie`` (which must be unique per key). The first row of each key gets
-    nulls. The result equals ``lag(c).over(partitionBy(key).orderBy(ts, tie))``.
+    ``key`` is one column or several. Rows are ordered per key by ``ts``
+    ascending with nulls last, then by ``tie`` (which must be unique per
+    key). The first row of each key gets nulls. The result equals
+    ``lag(c).over(partitionBy(key).orderBy(ts, tie))``.
     """
     carry = list(carry)
     keys = [key] if isinstance(key, str) else list(key)

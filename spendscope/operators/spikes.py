@@ -129,8 +129,8 @@ def customer_spike_summary(rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
 def spike_factor_sweep(rows: DataFrame, factors=(2, 3, 5, 10)) -> DataFrame:
     """Number of spikes for each threshold factor, from one pass over the rows.
 
-    The predecessor window runs once; each factor is one conditional count in
-    the same aggregation, so the sweep costs one shuffle, not one per factor.
+    The predecessor step runs once; each factor is one conditional count in
+    the same final aggregation, so adding factors adds no pass over the data.
     """
     with_prev = approved_with_previous(rows)
     counts = with_prev.agg(*[

@@ -41,6 +41,7 @@ def _feed(spark, data):
 
 
 def _row(line, txn, cust, ts, amount, mtype="nacional", status="aprobada", file="txn_20260601_a.csv"):
+    # Made-up feed rows for the test.
     return (file, line, txn, cust, ts, None if amount is None else Decimal(amount), mtype, status)
 
 
