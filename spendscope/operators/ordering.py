@@ -42,16 +42,16 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str = "row_number",
 
     A global ``row_number()`` would pull every row into one task. Instead the
     rows are range-partitioned and sorted (each range stays bounded even when
-    one file or key is huge), the sorted result is checkpointed so both passes
+    one file or key is huge; without ``partitions``, adaptive execution sizes
+    the ranges), the sorted result is checkpointed so both passes
     below see identical partitions, each partition's size is counted, and a
     running total of those counts gives every partition its starting offset.
     The offset table has one row per partition, so broadcasting it is bounded.
     Rows tied on ``order_by`` are numbered in an arbitrary but stable order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = cut_lineage(
-        df.repartitionByRange(n, *_cols(order_by)).sortWithinPartitions(*_cols(order_by)))
+    ranged = (df.repartitionByRange(partitions, *_cols(order_by)) if partitions
+              else df.repartitionByRange(*_cols(order_by)))
+    ordered = cut_lineage(ranged.sortWithinPartitions(*_cols(order_by)))
     # monotonically_increasing_id() = partition index << 33 | position in partition.
     tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
                      .withColumn("_part", F.shiftright(F.col("_mid"), 33))

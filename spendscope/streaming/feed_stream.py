@@ -74,12 +74,15 @@ def newly_seen(batch: DataFrame) -> DataFrame:
 
 def run_feed_stream(spark: SparkSession, source: str, checkpoint: str,
                     on_batch: Callable[[DataFrame, int], None],
-                    query_name: str = "feed_stream", files_per_batch: int = 1) -> None:
+                    query_name: str = "feed_stream", files_per_batch: int = 1,
+                    partitions: int | None = None) -> None:
     """Process every file now in ``source``, calling ``on_batch(new_rows, batch_id)``.
 
     Runs with an available-now trigger: it drains what has arrived and stops.
     Run again with the same ``checkpoint`` to resume with files that arrived
-    since.
+    since. ``partitions`` sets the shuffle partitions of the stream (its
+    state partitions are fixed by the first run of a checkpoint); the
+    session's own setting is left as it was.
     """
     for key, value in STATE_STORE_CONF.items():
         if spark.conf.get(key, None) is None:
@@ -89,12 +92,19 @@ def run_feed_stream(spark: SparkSession, source: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         on_batch(newly_seen(batch), batch_id)
 
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .queryName(query_name)
-             .trigger(availableNow=True)
-             .foreachBatch(handle)
-             .start())
+    # A streaming query runs on a copy of the session taken when it starts.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (updates.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .queryName(query_name)
+                 .trigger(availableNow=True)
+                 .foreachBatch(handle)
+                 .start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

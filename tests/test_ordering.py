@@ -49,8 +49,8 @@ def test_number_rows_is_gap_free_and_independent_of_partitioning(spark):
             for rnd in range(12) for line in range(2, 2 + (400 if rnd == 3 else 40))]
     df = spark.createDataFrame(data, "source_file string, source_line long, txn_id string")
     expected = sorted(data)
-    for parts in (1, 5, 13):
-        shuffled = df.repartition(parts)
+    for parts in (None, 1, 5, 13):
+        shuffled = df.repartition(parts or 7)
         got = sorted(rows(number_rows(shuffled, ["source_file", "source_line"],
                                       name="rank", partitions=parts)), key=lambda r: r[3])
         assert [r[3] for r in got] == list(range(1, len(data) + 1))
