@@ -11,9 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.operators.modeling import rejoin_star
+from spendscope.operators.cleaning import clean_rows
+from spendscope.operators.modeling import build_star, rejoin_star
 from spendscope.plans import daily, history_jobs, ingest
-from spendscope.session import scratch_path
+from spendscope.session import cut_lineage, scratch_path
 from spendscope.sources import sinks, tables
 
 
@@ -35,6 +36,17 @@ def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
                               scratch_path(spark, "backfill"))
 
 
+def clean_and_model_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the feed, store its two dimensions and fact table; return the stored fact.
+
+    The clean rows are materialised once and feed all three tables.
+    """
+    target = scratch_path(spark, "star")
+    star = build_star(cut_lineage(clean_rows(tables.card_txn(spark, folder), flag=True)))
+    sinks.write_star_parquet(star, target)
+    return sinks.read_stored(spark, target, "fact_transaction")
+
+
 def validated_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Checked load of the star; returns the stored fact table."""
     return daily.validated_star_load(tables.card_txn(spark, folder),

@@ -18,6 +18,7 @@ JOB_SQL = {
     "daily_run": ("spend_spikes", True),
     "daily_run_restart": ("spend_spikes", True),
     "validated_star_load": ("fact_transaction", False),
+    "clean_and_model_star": ("clean_and_model_star", False),
     "star_parquet_roundtrip": ("star_rejoined", False),
     "star_jdbc_roundtrip": ("star_rejoined", False),
     "daily_backfill": ("daily_backfill", False),
