@@ -76,3 +76,20 @@ def test_spike_report_does_not_depend_on_segment_width(spark, data_dir):
     assert all(r == reports[0] for r in reports[1:])
     # Small inputs need no segmentation: one segment spans all their time.
     assert segment_seconds_for(clean) > 30 * 86_400
+
+
+def test_keep_first_with_a_hot_id_holding_a_third_of_rows(spark):
+    rnd = random.Random(11)
+    data = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        data.append((f"f{rnd.randrange(9)}.csv", rnd.randrange(2, 10_000),
+                     "HOT" if hot else f"T{i}", i))
+    # Distinct positions, so the first copy is well defined.
+    data = list({(f, line): (f, line, t, v) for f, line, t, v in data}.values())
+    df = spark.createDataFrame(data, "source_file string, source_line long, txn_id string, "
+                                     "v long").repartition(9)
+    want = {}
+    for f, line, t, v in sorted(data):
+        want.setdefault(t, (f, line, t, v))
+    assert sorted(rows(keep_first(df))) == sorted(want.values())
