@@ -8,7 +8,7 @@ variance are shrunk toward the global ones with a prior weight of
 ``prior_rows`` rows. A new approved amount scores ``z = (y - mean) / sd``;
 ``|z| >= threshold`` marks it as unusual for that customer.
 
-Fitting is one combining aggregation (count, sum, sum of squares) per
+Fitting is one combining aggregation (count, mean, variance) per
 customer, so a customer with a large share of history costs one partial row
 per map task; the global statistics are scalar subqueries.
 """
@@ -31,10 +31,13 @@ def fit_spend_model(history: DataFrame, approved_value: str = S.APPROVED) -> Dat
     """Per customer: rows, mean and sum of squared deviations of log amounts."""
     y = log_amount(F.col("amount_usd"))
     rows = history.where((F.col("status") == approved_value) & F.col("amount_usd").isNotNull())
+    # Squared deviations from (n - 1) * sample variance: Spark accumulates the
+    # variance from central moments, which stays exact for large amounts.
+    n = F.count(F.lit(1))
     return rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"),
+        n.alias("n"),
         F.avg(y).alias("mean_y"),
-        (F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))).alias("ss_y"))
+        F.coalesce(F.var_samp(y) * (n - 1), F.lit(0.0)).alias("ss_y"))
 
 
 def score_amounts(rows: DataFrame, model: DataFrame, history: DataFrame,

@@ -16,9 +16,9 @@ from spendscope.operators.cleaning import clean_rows
 from spendscope.sources import tables
 
 
-@pytest.fixture(scope="module")
-def clean(spark, data_dir):
-    return clean_rows(tables.card_txn(spark, str(data_dir / "sf0.01"))).cache()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def clean(spark, data_dir, request):
+    return clean_rows(tables.card_txn(spark, str(data_dir / request.param))).cache()
 
 
 def test_distinct_customers_within_five_percent(clean):
