@@ -32,7 +32,7 @@ def fit_spend_model(history: DataFrame, approved_value: str = S.APPROVED) -> Dat
     y = log_amount(F.col("amount_usd"))
     rows = history.where((F.col("status") == approved_value) & F.col("amount_usd").isNotNull())
     # Squared deviations from (n - 1) * sample variance: Spark accumulates the
-    # variance from central moments, which stays exact for large amounts.
+    # variance from central moments, which is numerically stable.
     n = F.count(F.lit(1))
     return rows.groupBy("customer_id").agg(
         n.alias("n"),
