@@ -47,13 +47,25 @@ def missing_amount_profile(clean_before_imputation: DataFrame) -> DataFrame:
 
 
 def duplicate_id_conflicts(feed: DataFrame) -> DataFrame:
-    """Per repeated id: copies, distinct versions (null equal to null) and files."""
+    """Per repeated id: copies, distinct versions (null equal to null) and files.
+
+    Two plain hash aggregations, one per distinct count, joined on the id
+    (both sides already hash-partitioned by it). Grouping by (id, version)
+    and (id, file) first collapses repeated copies map-side; the equivalent
+    double ``count(DISTINCT ...)`` would triple every row through an expand.
+    """
     version = F.struct("customer_id", "txn_ts", "amount_usd", "merchant_type", "status")
-    out = feed.groupBy("txn_id").agg(
-        count_rows().alias("copies"),
-        F.count_distinct(version).alias("versions"),
-        F.count_distinct("source_file").alias("files"))
-    return out.where(F.col("copies") > 1)
+    per_version = (feed.groupBy("txn_id", version.alias("_version"))
+                   .agg(count_rows().alias("_rows"))
+                   .groupBy("txn_id")
+                   .agg(F.sum("_rows").alias("copies"), count_rows().alias("versions"))
+                   .where(F.col("copies") > 1))
+    per_file = (feed.select("txn_id", "source_file").distinct()
+                .groupBy(F.col("txn_id").alias("_file_txn_id"))
+                .agg(count_rows().alias("files")))
+    joined = per_version.join(per_file,
+                              per_version["txn_id"].eqNullSafe(per_file["_file_txn_id"]))
+    return joined.select("txn_id", F.col("copies").cast("long"), "versions", "files")
 
 
 def pending_to_approved_updates(feed: DataFrame, pending: str = S.PENDING,
