@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendscope import schema as S
 from spendscope.functions import rules
 from spendscope.operators.cleaning import approved
+from spendscope.functions.timefns import wall_seconds
 from spendscope.operators.previous import with_previous
 
 REPORT_COLUMNS = ("txn_id", "customer_id", "txn_ts", "prev_amount", "current_amount",
@@ -155,3 +156,22 @@ def largest_spikes(rows: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR) -> Data
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(
         F.col("increase_factor").desc(), F.col("txn_id").asc())).cast("int"))
     return ranked.select("rank", *REPORT_COLUMNS)
+
+
+def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR) -> DataFrame:
+    """Spikes that follow the same customer's previous spike within ``days`` days.
+
+    Spikes are ordered per customer like the report (time, nulls last, then
+    id); a spike is listed when it and its predecessor spike both have a time
+    and it comes at most ``days`` days after it. The predecessor step is the
+    segmented one, so a customer with very many spikes is still split.
+    """
+    spike_rows = spend_spikes(rows, factor, ordered=False).select("txn_id", "customer_id",
+                                                                  "txn_ts")
+    with_prev = with_previous(spike_rows, carry=("txn_id", "txn_ts"), prefix="prev_spike_")
+    within = (F.col("txn_ts").isNotNull() & F.col("prev_spike_txn_ts").isNotNull()
+              & (F.col("txn_ts") <= F.col("prev_spike_txn_ts") + F.expr(f"INTERVAL {int(days)} DAYS")))
+    gap = wall_seconds(F.col("txn_ts")) - wall_seconds(F.col("prev_spike_txn_ts"))
+    return with_prev.where(within).select(
+        "txn_id", "customer_id", "txn_ts", "prev_spike_txn_id", "prev_spike_txn_ts",
+        gap.cast("long").alias("seconds_since_prev"))

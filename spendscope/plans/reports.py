@@ -127,6 +127,11 @@ def spike_factor_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return spikes.spike_factor_sweep(_clean(spark, folder))
 
 
+def spike_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes within 7 days of the same customer's previous spike."""
+    return spikes.spike_streaks(_clean(spark, folder))
+
+
 def largest_spikes_top100(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 spikes with the largest factor, for triage."""
     return spikes.largest_spikes(_clean(spark, folder), n=100)
