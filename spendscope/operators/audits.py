@@ -190,3 +190,23 @@ def customer_daily_spend(flagged_clean: DataFrame, approved_value: str = S.APPRO
                  F.count_if(F.coalesce(F.col("status") == rejected, F.lit(False)))
                   .alias("rejected_count"),
                  F.count_if("is_unusual_amount").alias("flagged_count")))
+
+
+def resend_drift_report(feed: DataFrame) -> DataFrame:
+    """Per re-sent transaction id: copies and which fields differ between copies.
+
+    A field differs when its copies hold more than one value, null counting
+    as a value. As the kept first copy is one of them, ``True`` means some
+    later copy disagrees with what keep-first cleaning kept. Each test is a
+    min/max and null count per id: one combining aggregation.
+    """
+    def differs(c: str):
+        some_null = F.count(F.lit(1)) > F.count(c)
+        some_value = F.count(c) > 0
+        return ((F.min(c) != F.max(c)) | (some_null & some_value)).alias(f"{c}_differs")
+
+    fields = ("customer_id", "txn_ts", "amount_usd", "merchant_type", "status")
+    out = feed.groupBy("txn_id").agg(count_rows().alias("copies"),
+                                     *[F.coalesce(differs(c), F.lit(False)).alias(f"{c}_differs")
+                                       for c in fields])
+    return out.where(F.col("copies") > 1)

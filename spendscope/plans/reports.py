@@ -201,6 +201,11 @@ def duplicate_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_id_conflicts(tables.card_txn(spark, folder))
 
 
+def resend_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-sent transaction id, which fields differ between its copies."""
+    return audits.resend_drift_report(tables.card_txn(spark, folder))
+
+
 def pending_to_approved_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions first sent as pending and later re-sent as approved."""
     return audits.pending_to_approved_updates(tables.card_txn(spark, folder))
