@@ -54,3 +54,21 @@ def top_spike_customers(clean: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR) -
     spikes = spend_spikes(clean, factor, ordered=False)
     counts = spikes.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("customer_id").asc()).limit(n)
+
+
+def customer_spend_profile(history: DataFrame, accuracy: int = 10_000,
+                           approved_value: str = S.APPROVED) -> DataFrame:
+    """Per customer with approved rows: count, total, approximate median, last time.
+
+    ``median_amount`` comes from ``percentile_approx`` (rank error at most
+    n/``accuracy`` among the customer's approved amounts); the other columns
+    are exact. One combining aggregation, so a very active customer costs one
+    partial summary per map task.
+    """
+    rows = history.where(F.col("status") == approved_value)
+    return rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("approved_count"),
+        F.sum("amount_usd").cast("decimal(28,2)").alias("approved_amount"),
+        F.percentile_approx("amount_usd", 0.5, accuracy).cast(S.AMOUNT_TYPE)
+         .alias("median_amount"),
+        F.max("txn_ts").alias("last_approved_ts"))

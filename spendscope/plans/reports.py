@@ -169,6 +169,12 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_amount_quantiles(_clean(spark, folder))
 
 
+def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, over stored history merged with the cleaned feed: approved
+    count, total, approximate median amount and last approved time."""
+    return sketches.customer_spend_profile(_history(spark, folder))
+
+
 def approx_top_spike_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with the most spend spikes."""
     return sketches.top_spike_customers(_clean(spark, folder))

@@ -10,10 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import duck
 from spendscope import schema as S
 from spendscope.operators import scoring, sketches, spikes
 from spendscope.operators.cleaning import clean_rows
+from spendscope.plans import reports
 from spendscope.sources import tables
+from spendscope.sqltext import sql_text
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -87,3 +90,28 @@ def test_scores_match_brute_force(spark):
         assert got[txn]["history_rows"] == n
         assert got[txn]["anomaly_score"] == pytest.approx(z, rel=1e-9, abs=1e-9)
         assert got[txn]["is_unusual_for_customer"] == (abs(z) >= 3.0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_customer_spend_profile_exact_columns_and_median_rank(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    got = {r["customer_id"]: r for r in reports.customer_spend_profile(spark, folder).collect()}
+    history = duck(folder, sql_text("fact_history_upsert"))
+    per_customer: dict = {}
+    for txn_id, cust, _, ts, amount, status, _ in history:
+        if status == "aprobada":
+            per_customer.setdefault(cust, []).append((amount, ts))
+    assert set(got) == set(per_customer)
+    for cust, rows_ in per_customer.items():
+        amounts = sorted(a for a, _ in rows_ if a is not None)
+        row = got[cust]
+        assert row["approved_count"] == len(rows_)
+        assert row["approved_amount"] == (sum(amounts) if amounts else None)
+        times = [t for _, t in rows_ if t is not None]
+        assert row["last_approved_ts"] == (max(times) if times else None)
+        if amounts:
+            target = math.ceil(0.5 * len(amounts))
+            ranks = [i + 1 for i, a in enumerate(amounts) if a == row["median_amount"]]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(amounts))
+        else:
+            assert row["median_amount"] is None
