@@ -175,3 +175,20 @@ def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR) -> Data
     return with_prev.where(within).select(
         "txn_id", "customer_id", "txn_ts", "prev_spike_txn_id", "prev_spike_txn_ts",
         gap.cast("long").alias("seconds_since_prev"))
+
+
+def customer_spike_rate(rows: DataFrame, factor=S.SPIKE_FACTOR,
+                        approved_value: str = S.APPROVED) -> DataFrame:
+    """Per customer with approved rows: approved rows, spikes and spikes per approved row.
+
+    Both counts are aggregated per customer before they are joined, so the
+    join sees one row per customer on each side.
+    """
+    approved_counts = (approved(rows, approved_value=approved_value)
+                       .groupBy("customer_id").agg(F.count(F.lit(1)).alias("approved_count")))
+    spike_counts = (spend_spikes(rows, factor, ordered=False)
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("spike_count")))
+    joined = approved_counts.join(spike_counts, "customer_id", "left")
+    spikes_n = F.coalesce(F.col("spike_count"), F.lit(0)).cast("long")
+    return joined.select("customer_id", "approved_count", spikes_n.alias("spike_count"),
+                         (spikes_n / F.col("approved_count")).alias("spike_rate"))

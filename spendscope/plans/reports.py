@@ -169,6 +169,12 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_amount_quantiles(_clean(spark, folder))
 
 
+def customer_spike_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, over stored history merged with the cleaned feed: approved
+    rows, spikes and spikes per approved row."""
+    return spikes.customer_spike_rate(_history(spark, folder))
+
+
 def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, over stored history merged with the cleaned feed: approved
     count, total, approximate median amount and last approved time."""
