@@ -14,9 +14,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["spend_spikes", "fact_transaction", "file_quality_summary",
-                                  "duplicate_id_conflicts", "history_spend_spikes",
-                                  "spend_anomaly_scores"])
+REPORTS = sorted(n for n, f in vars(reports).items()
+                 if callable(f) and not n.startswith("_") and getattr(f, "__module__", "")
+                 == reports.__name__)
+
+
+@pytest.mark.parametrize("name", REPORTS)
 def test_no_python_in_plan(spark, data_dir, name):
     plan = _plan(getattr(reports, name)(spark, str(data_dir / "sf0.001")))
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
