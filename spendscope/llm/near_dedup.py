@@ -64,29 +64,30 @@ def _rare_values(docs: DataFrame, words: int, percent: int, size: int) -> DataFr
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            ids, listed, sketches = [], [], []
+            ids, spare, sketches = [], [], []
             for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 key = xxhash.xxh3_128_digest(found.tobytes())
                 if len(found) and key not in seen:  # copies within a task are one node anyway
                     seen.add(key)
                     ids.append(doc_id)
                     sketches.append(found[:size].view(np.int64))
-                    listed.append(_listed(min(size, len(found)), len(found), percent, size))
+                    kept = min(size, len(found))
+                    spare.append(_listed(kept, len(found), percent, size) - kept)
             ends = np.cumsum([0, *map(len, sketches)], dtype=np.int32)
             yield pa.record_batch({
-                "doc_id": pa.array(ids, pa.int64()), "listed": pa.array(listed, pa.int32()),
+                "doc_id": pa.array(ids, pa.int64()), "spare": pa.array(spare, pa.int32()),
                 "sketch": pa.ListArray.from_arrays(ends, np.concatenate([*sketches, np.zeros(0, np.int64)]))})
 
-    values = (docs.mapInArrow(sketched, "doc_id long, listed int, sketch array<long>")
-              .select("doc_id", "listed", F.size("sketch").alias("kept"),
-                      F.explode("sketch").alias("value")))
+    values = (docs.mapInArrow(sketched, "doc_id long, spare int, sketch array<long>")
+              .select("doc_id", "spare", F.explode("sketch").alias("value")))
     shared = (values.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("value")))
               .where("texts > 1"))
     # The order, by frequency and then value, is the same in every text. Values
-    # that a text holds alone come first and fill places without making a list.
-    per_text = (shared.groupBy("doc_id", "listed", "kept")
+    # that a text holds alone come first and fill places without making a list;
+    # ``spare`` is the number of places less that of all values.
+    per_text = (shared.groupBy("doc_id", "spare")
                 .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("shared"))
-                .withColumn("places", F.col("listed") - (F.col("kept") - F.size("shared")))
+                .withColumn("places", F.col("spare") + F.size("shared"))
                 .where("places > 0"))
     return per_text.select("doc_id", F.explode(F.expr("slice(shared, 1, places).value")).alias("value"))
 
@@ -153,26 +154,30 @@ def _forest(group: pa.Table, percent: int) -> pa.Table:
 def _links_within_lists(lists: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of texts that share a list and are not connected yet, on their full sets."""
     parts = connected_components(links)
-    hub = Window.partitionBy("value")
+    # Similar sets have similar sizes: the larger is at most one band above the smaller.
+    band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent)) + 1e-9)
     placed = (lists.join(parts.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    # The smallest text has been compared with all others, so it needs no second look.
-    open_lists = (placed.withColumn("smallest", F.min("doc_id").over(hub))
-                  .where("doc_id > smallest")
-                  .groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count(F.lit(1)).alias("texts"),
-                                        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
+              .join(sets.select("doc_id", band.alias("band")).distinct(), "doc_id")
+              .withColumn("smallest", F.min("doc_id").over(Window.partitionBy("value")))
+              # The smallest text has been compared with all others, so it needs no second look.
+              .where("doc_id > smallest")
+              .select("value", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "doc_id",
+                      F.coalesce("component", "doc_id").alias("component")))
+    open_lists = (placed.groupBy("value", "band")
+                  .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                       F.count(F.lit(1)).alias("texts"),
+                       F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
                   .where("low < high")
                   # Lists with the same members need one comparison.
-                  .groupBy("texts", "members").agg(F.min("value").alias("value")))
+                  .groupBy("texts", "members").agg(F.min(F.struct("value", "band")).alias("list")))
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (lists.join(open_lists.select("value", blocks.alias("blocks")), "value")
+    members = (placed.join(open_lists.select("list.*", blocks.alias("blocks")), ["value", "band"])
                .withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("value", F.least("block", "other").alias("i"),
+               .select("value", "band", F.least("block", "other").alias("i"),
                        F.greatest("block", "other").alias("j"), "doc_id"))
-    return (members.join(sets, "doc_id").groupBy("value", "i", "j")
+    return (members.join(sets.drop("n"), "doc_id").groupBy("value", "band", "i", "j")
             .applyInArrow(lambda group: _forest(group, percent), "a long, b long"))
 
 
@@ -208,10 +213,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
-            yield pa.record_batch({"doc_id": batch.column(0), "shingles": pa.array(found, pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column(0), "shingles": pa.array(found, pa.binary()),
+                                   "n": pa.array([len(s) // 8 for s in found], pa.int64())})
 
     needed = broadcast_if_small(lists.select("doc_id").distinct())
-    sets = stored(named.join(needed, "doc_id").mapInArrow(whole, "doc_id long, shingles binary"),
+    sets = stored(named.join(needed, "doc_id").mapInArrow(whole, "doc_id long, shingles binary, n long"),
                   "near-shingles")
     equal = (known.where("same is not null and doc_id is not null")
              .groupBy("same").agg(F.min("doc_id").alias("a")))
