@@ -176,9 +176,10 @@ class ByteBpe:
         @arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
             token = tokens.value.__getitem__
-            flat = pc.list_flatten(rows).to_numpy(zero_copy_only=False).tolist()
+            flat = pc.list_flatten(rows).to_numpy(zero_copy_only=False)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
-            return pa.array([b"".join(map(token, flat[a:b])) for a, b in zip([0, *ends], ends)],
+            # One text's ids at a time: as Python numbers they take eight times the room.
+            return pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip([0, *ends], ends)],
                             pa.binary())
 
         return decoded(ids)
