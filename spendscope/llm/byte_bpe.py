@@ -15,6 +15,7 @@ Each Python worker keeps the ids of recent pre-tokens, up to ``REMEMBERED``.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -23,11 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 #: Pre-tokens whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -138,6 +140,23 @@ class _Ids(dict):
 _built: dict[str, _Ids] = {}
 
 
+def _encoded(texts: pa.Array, vocabulary: Broadcast, name: str,
+             pattern: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Each text with its ids."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = _Ids(vocabulary.value)
+    ids, split = _built[name], regex.compile(pattern).findall
+    for text in texts:
+        value = text.as_py() or ""
+        yield value, np.fromiter(chain.from_iterable(map(ids.__getitem__, split(value))), np.int32)
+
+
+def _arrays(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.zeros(0, np.int32)]))
+
+
 class ByteBpe:
     """Encoder and decoder for text columns.
 
@@ -157,18 +176,25 @@ class ByteBpe:
 
         @arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            if name not in _built:
-                _built.clear()
-                _built[name] = _Ids(vocabulary.value)
-            ids, split = _built[name], regex.compile(pattern).findall
-            rows = [np.fromiter(chain.from_iterable(map(ids.__getitem__, split(t.as_py() or ""))),
-                                np.int32) for t in texts]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.zeros(0, np.int32)]))
+            return _arrays([ids for _, ids in _encoded(texts, vocabulary, name, pattern)])
 
         # Spark may otherwise encode anew for every column that uses the ids.
         return encoded.asNondeterministic()(text)
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """Struct of the ids and whether they decode to the text, in one pass over the texts."""
+        vocabulary, name, pattern, tokens = self._vocabulary, self._name, self._pattern, self._tokens
+
+        @arrow_udf("struct<ids: array<int>, decodes: boolean>")
+        def verified(texts: pa.Array) -> pa.Array:
+            token, rows, same = tokens.value.__getitem__, [], []
+            for value, ids in _encoded(texts, vocabulary, name, pattern):
+                rows.append(ids)
+                same.append(b"".join(map(token, ids.tolist())) == value.encode())
+            return pa.StructArray.from_arrays([_arrays(rows), pa.array(same, pa.bool_())], ["ids", "decodes"])
+
+        return verified.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that each array of token ids stands for; null gives no bytes."""
         tokens = self._tokens
