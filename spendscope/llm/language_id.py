@@ -94,9 +94,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
     known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.count()
     frequencies = (known.select(text_col).mapInArrow(_document_frequencies, "gram int, texts long")
-                   .groupBy("gram").agg(F.sum("texts").alias("texts")).toPandas())
+                   .groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow())
     idf = np.full(BUCKETS, np.log(1.0 + rows) + 1)
-    idf[frequencies["gram"]] = np.log((1 + rows) / (1 + frequencies["texts"])) + 1
+    idf[frequencies["gram"].to_numpy()] = np.log((1 + rows) / (1 + frequencies["texts"].to_numpy())) + 1
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, labels = [], []

@@ -83,13 +83,15 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     base = float(np.log((toxic + 1) / (total - toxic + 1)))
     if not 0 < toxic < total:
         return ToxicityModel(spark, np.zeros(BUCKETS, np.float32), base)
-    counts = (known.select(text_col, label_col)
-              .mapInArrow(_counts, "gram int, clean long, toxic long")
-              .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .toPandas())
+    toxic_share = F.log((F.sum("toxic") + 1) / F.lit(float(toxic + 2)))
+    clean_share = F.log((F.sum("clean") + 1) / F.lit(float(total - toxic + 2)))
+    counted = (known.select(text_col, label_col)
+               .mapInArrow(_counts, "gram int, clean long, toxic long")
+               .groupBy("gram").agg((toxic_share - clean_share).cast("float").alias("ratio"))
+               .toArrow())
     ratio = np.zeros(BUCKETS, np.float32)
-    ratio[counts["gram"]] = (np.log((counts["toxic"] + 1) / (toxic + 2))
-                             - np.log((counts["clean"] + 1) / (total - toxic + 2)))
+    ratio[counted["gram"].to_numpy()] = counted["ratio"].to_numpy()
+    del counted
     ratios = spark.sparkContext.broadcast(ratio)
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
