@@ -8,7 +8,7 @@ share, so a text adds one count per twenty words or so. Equal windows always
 share it; the estimate can be too high, never too low.
 
 The second pass groups exactly those windows whose estimate is two documents or
-more, by a 128-bit hash of their words, and finds the smallest document that
+more, by a 96-bit hash of their words, and finds the smallest document that
 holds each. No repeated window is lost, whatever the size of the sketch: a
 fuller sketch only lets more windows through to the exact step.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from spendscope.llm.storage import broadcast_if_small, stored
 from spendscope.llm.word_arrays import Words, mixed, text_slices, words_of
 
 #: Counters per row of the sketch; two rows, so 8 MB of bits are broadcast.
@@ -113,11 +114,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 starts, text = starts[held], text[held]
                 yield pa.record_batch({
                     "low": words.runs(length, 1)[starts].view(np.int64),
-                    "high": words.runs(length, 2)[starts].view(np.int64),
+                    "high": words.runs(length, 2)[starts].astype(np.int32),
                     "doc_id": ids[row + text].astype(np.int64),
                     "at": (starts - words.first[text]).astype(np.int32)})
 
-    found = docs.mapInArrow(candidates, "low long, high long, doc_id long, at int")
+    found = docs.mapInArrow(candidates, "low long, high int, doc_id long, at int")
     firsts = (found.groupBy("low", "high")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").drop("last"))
@@ -160,8 +161,13 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     document and lose the same word positions.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    covered = (repeated_windows(rows.where(F.col("doc_id").isNotNull()), length)
-               .groupBy("doc_id").agg(F.collect_set("at").alias("at")))
-    return (rows.join(covered, "doc_id", "left")
+    covered = stored(repeated_windows(rows.where(F.col("doc_id").isNotNull()), length)
+                     .groupBy("doc_id").agg(F.collect_set("at").alias("at")), "repeated-windows")
+    # Texts without repeats need not be shuffled to meet their windows.
+    found = broadcast_if_small(covered.select(F.col("doc_id").alias("_id")))
+    nothing = F.lit(None).cast("array<int>")
+    whole = rows.join(found, F.col("doc_id") == F.col("_id"), "left_anti").withColumn("at", nothing)
+    cut = rows.join(found, F.col("doc_id") == F.col("_id"), "left_semi").join(covered, "doc_id")
+    return (whole.union(cut)
             .select("doc_id", _kept(F.col("text"), F.col("at"), length).alias("kept"))
             .select("doc_id", "kept.n_words", "kept.n_removed", "kept.text"))
