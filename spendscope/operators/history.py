@@ -71,7 +71,8 @@ def feed_facts(flagged: DataFrame, merged_dim: DataFrame) -> DataFrame:
     return attach_merchant_id(flagged, merged_dim).select(*S.FACT_COLUMNS)
 
 
-def upsert_facts(stored_fact: DataFrame, new_facts: DataFrame) -> DataFrame:
+def upsert_facts(stored_fact: DataFrame, new_facts: DataFrame,
+                 columns=S.FACT_COLUMNS) -> DataFrame:
     """History after merging by id: every new row, plus stored rows with other ids.
 
     A new row replaces all stored rows with its id. Stored rows are kept as
@@ -79,12 +80,16 @@ def upsert_facts(stored_fact: DataFrame, new_facts: DataFrame) -> DataFrame:
     ids; a stored id repeated on many rows is split by adaptive skew handling.
     """
     new_ids = new_facts.select("txn_id")
-    kept = stored_fact.join(new_ids, "txn_id", "left_anti").select(*S.FACT_COLUMNS)
-    return new_facts.select(*S.FACT_COLUMNS).unionByName(kept)
+    kept = stored_fact.join(new_ids, "txn_id", "left_anti").select(*columns)
+    return new_facts.select(*columns).unionByName(kept)
+
+
+def unstored_facts(stored_fact: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """New rows whose id is not stored yet."""
+    stored_ids = stored_fact.select("txn_id").distinct()
+    return new_facts.join(stored_ids, "txn_id", "left_anti").select(*S.FACT_COLUMNS)
 
 
 def append_new_facts(stored_fact: DataFrame, new_facts: DataFrame) -> DataFrame:
     """History after appending only rows whose id is not stored yet."""
-    stored_ids = stored_fact.select("txn_id").distinct()
-    fresh = new_facts.join(stored_ids, "txn_id", "left_anti").select(*S.FACT_COLUMNS)
-    return stored_fact.select(*S.FACT_COLUMNS).unionByName(fresh)
+    return stored_fact.select(*S.FACT_COLUMNS).unionByName(unstored_facts(stored_fact, new_facts))

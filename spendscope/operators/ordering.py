@@ -70,14 +70,13 @@ def first_appearance_ids(df: DataFrame, value: str, order_by: Sequence,
                          id_name: str, start: Column | int = 1) -> DataFrame:
     """Distinct values of ``value`` numbered ``start, start+1, ...`` by first appearance.
 
-    Nulls count as one value. The aggregation is partial (map-side), so the
-    numbering window sees one row per distinct value only; it is meant for
-    low-cardinality columns such as merchant types, never for ids.
+    Nulls count as one value. The aggregation is partial (map-side), and its one
+    row per value is numbered by :func:`number_rows`, so no task sees all values
+    however many there are.
     """
     first = (df.groupBy(value)
                .agg(F.min(F.struct(*_cols(order_by))).alias("_first_seen")))
     start_col = F.lit(start) if isinstance(start, int) else start
-    numbered = first.withColumn(
-        id_name,
-        (F.row_number().over(Window.orderBy("_first_seen")) - 1 + start_col).cast("int"))
+    numbered = number_rows(first, ["_first_seen"], "_appearance").withColumn(
+        id_name, (F.col("_appearance") - 1 + start_col).cast("int"))
     return numbered.select(value, id_name)

@@ -1,10 +1,11 @@
-"""Merging a day's cleaned feed into a stored history, written back in place.
-
-A store is a folder of Parquet tables (``fact_transaction``, ``dim_customer``,
-``dim_merchant``). Each merge reads the stored tables, computes the merged
-table, materialises it in the checkpoint folder (so the write no longer reads
-the table it replaces) and then replaces the stored table. Merges are
-idempotent: running one again with the same feed changes nothing.
+"""Merging a day's cleaned feed into a stored history.
+
+A store is a folder of versioned Parquet tables (``fact_transaction``,
+``dim_customer``, ``dim_merchant``). A merge writes the merged table as a new
+version next to the one it read, and readers switch to it only when it is
+complete. A merge that stops half-way therefore leaves the history as it was, and
+running it again gives what one uninterrupted run gives. Old versions are left
+for the platform's own clean-up. Appending writes the new rows only.
 """
 
 from __future__ import annotations
@@ -18,17 +19,23 @@ from spendscope.session import cut_lineage
 from spendscope.sources import sinks
 
 
-def seed_store(spark: SparkSession, fact: DataFrame, dim_customer: DataFrame,
-               dim_merchant: DataFrame, store: str) -> None:
-    """Write a snapshot of stored star tables into a writable store folder."""
-    sinks.write_table(sinks.conform(fact, S.FACT), store, "fact_transaction")
-    sinks.write_table(sinks.conform(dim_customer, S.DIM_CUSTOMER), store, "dim_customer")
-    sinks.write_table(sinks.conform(dim_merchant, S.DIM_MERCHANT), store, "dim_merchant")
+def seed_store(store: str, fact: DataFrame | None = None, dim_customer: DataFrame | None = None,
+               dim_merchant: DataFrame | None = None) -> None:
+    """Write the given star tables as the first versions of a store."""
+    for name, df, schema in (("fact_transaction", fact, S.FACT), ("dim_customer", dim_customer, S.DIM_CUSTOMER),
+                             ("dim_merchant", dim_merchant, S.DIM_MERCHANT)):
+        if df is not None:
+            sinks.write_version(sinks.conform(df, schema), store, name)
+
+
+def read_history(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The newest complete version of a stored table."""
+    return spark.read.parquet(sinks.current_version(spark, store, name))
 
 
 def _replace(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataFrame:
-    sinks.write_table(cut_lineage(df), store, name)
-    return sinks.read_stored(spark, store, name)
+    sinks.write_version(df, store, name)
+    return read_history(spark, store, name)
 
 
 def merge_merchant_dim(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
@@ -37,16 +44,14 @@ def merge_merchant_dim(spark: SparkSession, feed: DataFrame, store: str) -> Data
 
 
 def _merge_merchant_dim(spark: SparkSession, clean: DataFrame, store: str) -> DataFrame:
-    stored = sinks.read_stored(spark, store, "dim_merchant")
-    merged = history.merge_merchant_dim(stored, clean)
-    return _replace(spark, merged, store, "dim_merchant")
+    stored = read_history(spark, store, "dim_merchant")
+    return _replace(spark, history.merge_merchant_dim(stored, clean), store, "dim_merchant")
 
 
 def merge_customer_dim(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Extend the stored customer dimension with the feed's customers; return it."""
-    stored = sinks.read_stored(spark, store, "dim_customer")
-    merged = history.merge_customer_dim(stored, clean_rows(feed))
-    return _replace(spark, merged, store, "dim_customer")
+    stored = read_history(spark, store, "dim_customer")
+    return _replace(spark, history.merge_customer_dim(stored, clean_rows(feed)), store, "dim_customer")
 
 
 def _feed_facts(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
@@ -58,14 +63,19 @@ def _feed_facts(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
 def upsert_fact_history(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Merge the feed into the stored fact by id (feed rows win); return the history."""
     new_facts = _feed_facts(spark, feed, store)
-    stored = sinks.read_stored(spark, store, "fact_transaction")
-    return _replace(spark, history.upsert_facts(stored, new_facts), store,
-                    "fact_transaction")
+    stored = read_history(spark, store, "fact_transaction")
+    return _replace(spark, history.upsert_facts(stored, new_facts), store, "fact_transaction")
 
 
 def append_fact_history(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
-    """Append feed rows whose id the stored fact lacks; return the history."""
+    """Append feed rows whose id the stored fact lacks; return the history.
+
+    Spark makes appended files visible when the write is complete.
+    """
     new_facts = _feed_facts(spark, feed, store)
-    stored = sinks.read_stored(spark, store, "fact_transaction")
-    return _replace(spark, history.append_new_facts(stored, new_facts), store,
-                    "fact_transaction")
+    stored = read_history(spark, store, "fact_transaction")
+    # Materialised first: the write adds files to the folder that it compares with.
+    fresh = cut_lineage(history.unstored_facts(stored, new_facts))
+    sinks.conform(fresh, S.FACT).write.mode("append").parquet(
+        sinks.current_version(spark, store, "fact_transaction"))
+    return read_history(spark, store, "fact_transaction")

@@ -84,36 +84,37 @@ def star_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return rejoin_star(sinks.read_star_jdbc(spark, url, props))
 
 
-def _store(spark: SparkSession, folder: str) -> str:
+def _store(spark: SparkSession, folder: str, *names: str) -> str:
+    """A new store seeded with the named tables only."""
+    prior = {"fact": tables.prior_fact, "dim_customer": tables.prior_customer_dim,
+             "dim_merchant": tables.prior_merchant_dim}
     store = scratch_path(spark, "store")
-    history_jobs.seed_store(spark, tables.prior_fact(spark, folder),
-                            tables.prior_customer_dim(spark, folder),
-                            tables.prior_merchant_dim(spark, folder), store)
+    history_jobs.seed_store(store, **{name: prior[name](spark, folder) for name in names})
     return store
 
 
 def fact_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history with the cleaned feed merged in by id, written back."""
     return history_jobs.upsert_fact_history(spark, tables.card_txn(spark, folder),
-                                            _store(spark, folder))
+                                            _store(spark, folder, "fact", "dim_merchant"))
 
 
 def fact_history_append_new_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history with the feed's new ids appended, written back."""
     return history_jobs.append_fact_history(spark, tables.card_txn(spark, folder),
-                                            _store(spark, folder))
+                                            _store(spark, folder, "fact", "dim_merchant"))
 
 
 def merchant_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored merchant dimension extended with the feed's new types, written back."""
     return history_jobs.merge_merchant_dim(spark, tables.card_txn(spark, folder),
-                                           _store(spark, folder))
+                                           _store(spark, folder, "dim_merchant"))
 
 
 def customer_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customer dimension extended with the feed's customers, written back."""
     return history_jobs.merge_customer_dim(spark, tables.card_txn(spark, folder),
-                                           _store(spark, folder))
+                                           _store(spark, folder, "dim_customer"))
 
 
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def stored_spend_spike_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The spend-spike report over stored history merged with the cleaned feed."""
-    return spikes.spend_spikes(_history(spark, folder))
+    return spikes.spend_spikes(_spend_history(spark, folder))
 
 
 def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,13 +172,13 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spike_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, over stored history merged with the cleaned feed: approved
     rows, spikes and spikes per approved row."""
-    return spikes.customer_spike_rate(_history(spark, folder))
+    return spikes.customer_spike_rate(_spend_history(spark, folder))
 
 
 def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, over stored history merged with the cleaned feed: approved
     count, total, approximate median amount and last approved time."""
-    return sketches.customer_spend_profile(_history(spark, folder))
+    return sketches.customer_spend_profile(_spend_history(spark, folder))
 
 
 def approx_top_spike_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +267,12 @@ def _merged_merchant_dim(spark: SparkSession, folder: str, clean: DataFrame) ->
     return history.merge_merchant_dim(tables.prior_merchant_dim(spark, folder), clean)
 
 
+def _spend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored history merged with the cleaned feed, with the columns that spend reports read."""
+    return history.upsert_facts(tables.prior_fact(spark, folder), _clean(spark, folder),
+                                ("txn_id", "customer_id", "txn_ts", "amount_usd", "status"))
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     # The clean rows feed the merged dimension and the fact rows: computed once.
     flagged = cut_lineage(_clean(spark, folder, flag=True))

@@ -41,6 +41,31 @@ def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{name}")
 
 
+def _table_versions(spark: SparkSession, store: str, name: str, complete: bool) -> list[int]:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{name}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = f"{folder.toString()}/version-*" + ("/_SUCCESS" if complete else "")
+    found = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+    paths = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return sorted(int(p.getName().rpartition("-")[2]) for p in paths)
+
+
+def current_version(spark: SparkSession, store: str, name: str) -> str:
+    """Folder of the newest version of a stored table whose write was completed."""
+    newest = _table_versions(spark, store, name, complete=True)[-1]
+    return f"{store.rstrip('/')}/{name}/version-{newest}"
+
+
+def write_version(df: DataFrame, store: str, name: str) -> None:
+    """Write ``df`` as the table's next version; earlier versions stay as they are.
+
+    Readers see the new version only once Spark has marked it complete, so a
+    write that stops half-way changes nothing. ``df`` may read the table itself.
+    """
+    taken = _table_versions(df.sparkSession, store, name, complete=False)
+    df.write.parquet(f"{store.rstrip('/')}/{name}/version-{taken[-1] + 1 if taken else 1}")
+
+
 def write_star_parquet(star: Star, target: str, on_written=None) -> None:
     """Replace the three star tables under ``target``; fact last.
 

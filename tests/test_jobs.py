@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, rows
 from spendscope import schema as S
@@ -102,9 +103,9 @@ def test_backfill_rerun_of_one_date_replaces_only_its_report(spark, data_dir, sc
 def test_history_merges_are_idempotent(spark, data_dir, scratch):
     folder = str(data_dir / "sf0.001")
     feed = tables.card_txn(spark, folder)
-    history_jobs.seed_store(spark, tables.prior_fact(spark, folder),
+    history_jobs.seed_store(scratch, tables.prior_fact(spark, folder),
                             tables.prior_customer_dim(spark, folder),
-                            tables.prior_merchant_dim(spark, folder), scratch)
+                            tables.prior_merchant_dim(spark, folder))
     first = rows(history_jobs.upsert_fact_history(spark, feed, scratch))
     second = rows(history_jobs.upsert_fact_history(spark, feed, scratch))
     assert_same_rows(second, first)
@@ -112,3 +113,31 @@ def test_history_merges_are_idempotent(spark, data_dir, scratch):
     assert_same_rows(appended, first)
     dims = rows(history_jobs.merge_merchant_dim(spark, feed, scratch))
     assert_same_rows(rows(history_jobs.merge_merchant_dim(spark, feed, scratch)), dims)
+
+
+def test_stopped_merge_leaves_the_history_and_can_run_again(spark, scratch):
+    # Made-up history of one row; the stopped merge fails while its rows are written.
+    fact = spark.createDataFrame([("T1", "A", 1, T0, None, "aprobada", False)], S.FACT)
+    types = spark.createDataFrame([("nacional", 1)], S.DIM_MERCHANT)
+    history_jobs.seed_store(scratch, fact=fact, dim_merchant=types)
+    broken = fact.withColumn("status", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_version(broken, scratch, "fact_transaction")
+    assert [r[0] for r in rows(history_jobs.read_history(spark, scratch, "fact_transaction"))] == ["T1"]
+    feed = _feed(spark, [_row(2, "T2", "A", T0, "10.00")])
+    merged = rows(history_jobs.upsert_fact_history(spark, feed, scratch))
+    assert sorted(r[0] for r in merged) == ["T1", "T2"]
+
+
+def test_backfill_rerun_without_spikes_empties_the_date(spark, scratch):
+    days = [dt.date(2026, 6, 1), dt.date(2026, 6, 2)]
+    files = spark.createDataFrame([(f"f{d.day}", d) for d in days], "file_name string, business_date date")
+
+    def feed(last: str):  # made-up deliveries: a small amount, then one that may be a spike
+        frame = _feed(spark, [_row(2, "T1", "A", T0, "10.00"),
+                              _row(3, "T2", "A", T0 + dt.timedelta(hours=1), last)])
+        return frame.withColumn("source_file", F.explode(F.array(F.lit("f1"), F.lit("f2"))))
+
+    assert {r[0] for r in rows(daily.run_backfill(spark, feed("90.00"), files, scratch))} == set(days)
+    left = rows(daily.run_backfill(spark, feed("11.00"), files, scratch, dates=[days[0]]))
+    assert {r[0] for r in left} == {days[1]}
