@@ -29,7 +29,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 #: Pre-tokens whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:

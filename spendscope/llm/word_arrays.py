@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose words are held as arrays at a time; a longer text is one piece.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
