@@ -11,8 +11,9 @@ A text is the set of its distinct runs of ``words`` words. Its sketch is the
    union estimates the similarity; pairs that may reach the threshold are
    confirmed on their full sets.
 3. Lists whose other members are not all connected by then are compared in
-   full, in blocks, on the full sets. A block returns no more links than it has
-   texts, so no group ever produces all its pairs.
+   full, in blocks: short sketches show which texts may be similar to one that
+   they are not connected with, and only those are compared on their full sets. A block returns
+   no more links than it has texts, so no group ever produces all its pairs.
 
 Texts with equal sets are one node throughout.
 """
@@ -37,6 +38,8 @@ from spendscope.llm.word_arrays import text_slices, words_of
 _SPREAD = 5.0
 #: Texts of one list that are compared with each other in one group.
 BLOCK = 500
+#: Retained values by which texts of a block are compared before their full sets are fetched.
+SHORT = 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -119,12 +122,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, size: int) -> Da
             .mapInArrow(checked, "a long, b long"))
 
 
-def _forest(group: pa.Table, percent: int) -> pa.Table:
-    """Links that connect the similar texts of one block, fewer than it has texts."""
-    ids = group["doc_id"].to_numpy()
-    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
-    sizes = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets of a block."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, value, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = uses[value] > 1
     owner, value = owner[shared], np.unique(value[shared], return_inverse=True)[1]
@@ -136,6 +136,33 @@ def _forest(group: pa.Table, percent: int) -> pa.Table:
         held = np.zeros((len(sets), 4096), np.float32)
         held[owner[a:b], value[a:b] - low] = 1
         common += held @ held.T
+    return common
+
+
+def _promising(group: pa.Table, percent: int) -> pa.Table:
+    """The texts of one block that, by short sketches, may link their component to another one."""
+    sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["sketch"]]
+    # Up to the lowest point where a sketch ends, all of them are complete.
+    ends = [s[-1] for s, n in zip(sketches, group["n"].to_pylist()) if n > len(s)]
+    if ends:
+        sketches = [s[:np.searchsorted(s, min(ends), "right")] for s in sketches]
+    sizes, common, share = np.array([len(s) for s in sketches]), _common(sketches), percent / 100
+    union = sizes[:, None] + sizes - common
+    near = common >= share * union - _SPREAD * np.sqrt(union * share * (1 - share))
+    component = group["component"].to_numpy()
+    near &= component[:, None] != component
+    # Two texts that share several lists are compared in the first of them only.
+    here = group["key"][0].as_py()
+    earlier = [keys[keys < here] for keys in (k.values.to_numpy() for k in group["keys"])]
+    near &= _common(earlier) == 0
+    return group.select(["value", "band", "i", "j", "doc_id"]).filter(pa.array(near.any(axis=1)))
+
+
+def _forest(group: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the similar texts of one block, fewer than it has texts."""
+    ids = group["doc_id"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+    sizes, common = np.array([len(s) for s in sets], np.int64), _common(sets)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     found, left = [], np.ones(len(sets), bool)
     while left.any():
@@ -172,12 +199,18 @@ def _links_within_lists(lists: DataFrame, links: DataFrame, sets: DataFrame, per
                   .groupBy("texts", "members").agg(F.min(F.struct("value", "band")).alias("list")))
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (placed.join(open_lists.select("list.*", blocks.alias("blocks")), ["value", "band"])
-               .withColumn("block", block)
+    inside = stored(placed.join(open_lists.select("list.*", blocks.alias("blocks")), ["value", "band"])
+                    .withColumn("key", F.xxhash64("value", "band")), "near-open-lists")
+    members = (inside.withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("value", "band", F.least("block", "other").alias("i"),
-                       F.greatest("block", "other").alias("j"), "doc_id"))
-    return (members.join(sets.drop("n"), "doc_id").groupBy("value", "band", "i", "j")
+                       F.greatest("block", "other").alias("j"), "doc_id", "component", "key"))
+    block = ["value", "band", "i", "j"]
+    short = sets.select("doc_id", "n", F.substring("shingles", 1, 8 * SHORT).alias("sketch"))
+    keys = inside.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    promising = stored(members.join(short, "doc_id").join(keys, "doc_id").groupBy(*block).applyInArrow(
+        lambda group: _promising(group, percent), "value long, band long, i int, j int, doc_id long"), "near-blocks")
+    return (promising.join(sets.drop("n"), "doc_id").groupBy(*block)
             .applyInArrow(lambda group: _forest(group, percent), "a long, b long"))
 
 
