@@ -32,7 +32,7 @@ def test_dedup_limits_each_id_before_the_shuffle(spark, data_dir):
 
 def test_merchant_lookup_is_broadcast(spark, data_dir):
     plan = _plan(reports.fact_transaction(spark, str(data_dir / "sf0.001")))
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_status_audit_reads_one_column(spark, data_dir):
