@@ -215,7 +215,7 @@ def _links_within_lists(lists: DataFrame, links: DataFrame, sets: DataFrame, per
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 85, words: int = 5, size: int = 256) -> DataFrame:
+                    percent: int = 80, words: int = 5, size: int = 256) -> DataFrame:
     """The group of near-duplicates that each row belongs to; one row per input row.
 
     Texts are linked if their shingle sets' intersection is at least ``percent``
@@ -264,7 +264,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, all columns unchanged."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    kept = near_duplicates(docs, id_col, text_col, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
     return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")

@@ -92,8 +92,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: shingle count, group of near-duplicates, whether it stays."""
-    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+    """Per document: shingle count, group of near-duplicates (similarity 0.85), whether it stays."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), percent=85)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

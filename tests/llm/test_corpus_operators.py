@@ -83,7 +83,7 @@ def test_near_duplicates(docs, rows, none, monkeypatch):
                 if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                     part[i] = part[j] = min(part[i], part[j])
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    found = by_id(near_dedup.near_duplicates(docs))
+    found = by_id(near_dedup.near_duplicates(docs, percent=85))
     assert {i: tuple(found[i])[1:] for i in sets} == {
         i: (len(sets[i]), part[i], part[i] == i) for i in sets}
     assert near_dedup.near_duplicates(none).count() == 0

@@ -40,7 +40,16 @@ def _components(texts: list[tuple[int, str]]) -> dict[int, int]:
 def test_families_near_the_threshold(spark, monkeypatch, block):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
     texts = _families(3)
-    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), percent=85).collect()
     expected = _components(texts)
     assert 3 < len(set(expected.values())) < len(texts)
     assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_corpus_drops_copies_from_a_similarity_of_four_fifths(spark):
+    # Made-up texts: 100 shingles each, of which 90 are common to both (90 / 110 = 0.82).
+    words = [f"w{i}" for i in range(104)]
+    texts = [(1, " ".join(words)), (2, " ".join([*words[:94], *[f"n{i}" for i in range(10)]]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r.doc_id for r in near_dedup.without_near_duplicates(docs).collect()] == [1]
+    assert near_dedup.without_near_duplicates(docs, percent=85).count() == 2
