@@ -9,8 +9,9 @@ the text lies; for assistant turns that is the part under the loss mask.
 
 Long conversations are cut into segments of ``SEGMENT`` turns, so that neither
 the quadratic cost of growing beginnings nor one huge conversation grows with the
-data. Every segment but the first is rendered behind a stand-in turn, which lets
-the template treat it as a continuation.
+data. Every segment but the first is rendered behind the conversation's opening turn
+and its latest turns. It is rendered again behind the whole segment before it; a
+template whose output then differs looks further back, and is reported.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -28,7 +29,6 @@ Template = Callable[[Sequence[Turn]], str]
 
 #: Turns that are rendered together.
 SEGMENT = 64
-_STAND_IN = ("user", "")
 _MARKER = "\ue000"  # private-use character that templates have no reason to write
 
 _CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\])")
@@ -36,7 +36,7 @@ _ESCAPED = re.compile(r"([<\[])\\(\\*)(/?s>|/?INST\])")
 
 
 class HistoryRewritten(ValueError):
-    """The template changes its output for earlier turns when a turn is added."""
+    """The template changes its output for earlier turns, or what it adds depends on turns far back."""
 
 
 def escape(text: str) -> str:
@@ -66,12 +66,11 @@ def read_turn(formatted: str) -> Turn:
     return role, unescape(text)
 
 
-def turn_spans(template: Template, turns: Sequence[Turn], begun: bool = False) -> list[tuple[str, int, int]]:
+def turn_spans(template: Template, turns: Sequence[Turn], before: Sequence[Turn] = ()) -> list[tuple[str, int, int]]:
     """What each turn adds to the output, with start and end of its text in that.
 
-    ``begun`` renders the turns as the continuation of a conversation.
+    The turns continue a conversation that holds the turns ``before``.
     """
-    before = [_STAND_IN] if begun else []
     done, found = template(before) if before else "", []
     for i, (role, text) in enumerate(turns):
         shown = template([*before, *turns[:i + 1]])
@@ -84,6 +83,43 @@ def turn_spans(template: Template, turns: Sequence[Turn], begun: bool = False) -
     return found
 
 
+def later_spans(template: Template, opening: Sequence[Turn], previous: Sequence[Turn],
+                turns: Sequence[Turn]) -> list[tuple[str, int, int]]:
+    """:func:`turn_spans` of a later segment, from the conversation's first turns and the segment before.
+
+    The history shown begins with the opening turn and goes on with a turn of the
+    second one's role, so roles that alternate still do.
+    """
+    second = (opening[1:] or previous[:1] or opening)[0][0]
+    starts = [i for i, (role, _) in enumerate(previous) if role == second] or [0, max(0, len(previous) - 1)]
+    long, short = ([opening[0], *previous[i:]] for i in (starts[0], starts[-1]))
+    spans = turn_spans(template, turns, short)
+    if template([*long, *turns]) != template(long) + "".join(added for added, _, _ in spans):
+        raise HistoryRewritten("the template's output for a turn depends on how much came before it")
+    return spans
+
+
+def _with_history(turns: DataFrame) -> DataFrame:
+    """``turns`` (part 2), and for each later segment the one before it (1) and the opening turns (0).
+
+    The second segment has no part 0, since the segment before it begins with the opening turns.
+    """
+    order = Window.partitionBy("conv_id").orderBy("segment")
+    follow = (turns.select("conv_id", "segment").distinct()
+              .select(F.col("conv_id").alias("_conv"), F.col("segment").alias("_of"),
+                      F.lead("segment").over(order).alias("_next"), F.min("segment").over(order).alias("_first"))
+              .where("_next is not null"))
+    earlier = turns.join(follow, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("segment") == F.col("_of")))
+    opening = (earlier.where("_of = _first").groupBy("conv_id")
+               .agg(F.slice(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), 1, 2).alias("opening")))
+    later = follow.where("_of > _first").select("_conv", "_next")
+    opening = (opening.join(later, F.col("conv_id").eqNullSafe(F.col("_conv")))
+               .select("conv_id", "_next", F.explode("opening").alias("o"))
+               .select("conv_id", "o.turn", "o.role", "o.text", F.col("_next").alias("segment"), F.lit(0).alias("part")))
+    previous = earlier.select("conv_id", "turn", "role", "text", F.col("_next").alias("segment"), F.lit(1).alias("part"))
+    return turns.withColumn("part", F.lit(2)).unionByName(previous).unionByName(opening)
+
+
 def format_turns(conversations: DataFrame, template: Template = instruct_template) -> DataFrame:
     """Each turn as the template writes it; joined in order, the turns give the conversation.
 
@@ -98,19 +134,21 @@ def format_turns(conversations: DataFrame, template: Template = instruct_templat
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.floor(F.col("turn") / SEGMENT), F.lit(-(1 << 40))).alias("segment"))
-    first = turns.groupBy("conv_id").agg(F.min("segment").alias("_first")) \
-        .withColumnRenamed("conv_id", "_conv")
-    placed = (turns.join(first, F.col("conv_id").eqNullSafe(F.col("_conv")))
-              .select("conv_id", "turn", "role", "text", "segment",
-                      (F.col("segment") > F.col("_first")).alias("begun")))
 
     def formatted(group: pa.Table) -> pa.Table:
         group = group.sort_by([("turn", "ascending"), ("role", "ascending"), ("text", "ascending")])
-        numbers = group["turn"].to_pylist()
-        order = sorted(range(len(numbers)), key=lambda i: (numbers[i] is not None, numbers[i] or 0))
+        numbers, parts = group["turn"].to_pylist(), group["part"].to_pylist()
+        order = sorted(range(len(numbers)), key=lambda i: (parts[i], numbers[i] is not None, numbers[i] or 0))
         group = group.take(order)
-        roles = group["role"].to_pylist()
-        spans = turn_spans(template, list(zip(roles, group["text"].to_pylist())), group["begun"][0].as_py())
+        shown = list(zip(group["role"].to_pylist(), group["text"].to_pylist()))
+        own, previous = len(parts) - parts.count(2), parts.count(0)
+        if previous:
+            spans = later_spans(template, shown[:previous], shown[previous:own], shown[own:])
+        elif own:
+            spans = later_spans(template, shown[:own][:2], shown[1:own], shown[own:])
+        else:
+            spans = turn_spans(template, shown)
+        group, roles = group.slice(own), [role for role, _ in shown[own:]]
         return pa.table({
             "conv_id": group["conv_id"], "segment": group["segment"],
             "place": pa.array(range(len(spans)), pa.int32()),
@@ -119,7 +157,7 @@ def format_turns(conversations: DataFrame, template: Template = instruct_templat
             "text_end": pa.array([b for _, _, b in spans], pa.int64()),
             "loss": pa.array([r == "assistant" for r in roles], pa.bool_())})
 
-    return placed.groupBy("conv_id", "segment").applyInArrow(
+    return _with_history(turns).groupBy("conv_id", "segment").applyInArrow(
         formatted, "conv_id long, segment long, place int, formatted string, text_start long, "
                    "text_end long, loss boolean")
 
