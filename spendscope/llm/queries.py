@@ -8,12 +8,13 @@ easy to compare.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import (byte_bpe, chat_format, disclosure, exact_dedup, language_id, mixing, near_dedup,
-                            substring_dedup, toxicity, vector_search)
+from spendscope.llm import (byte_bpe, chat_format, disclosure, exact_dedup, hard_negatives, language_id,
+                            line_quality, manifest, mixing, near_dedup, substring_dedup, toxicity, vector_search)
 from spendscope.llm.storage import broadcast_if_small
 from spendscope.sources.tables import read_table
 
@@ -140,3 +141,37 @@ def sensitive_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, direct),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(direct))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts of words, symbols and repeats, whether it stays, and its cleaned text's digest."""
+    report = F.col("report")
+    failed = line_quality.too_short_or_repetitive(report)
+    measured = read_table(spark, folder, "documents").select("doc_id", line_quality.line_report(F.col("text")).alias("report"))
+    return measured.select(
+        "doc_id", "report.n_words", "report.word_chars", "report.n_symbols", "report.n_dup_lines",
+        "report.n_repeat_words", failed.alias("base_failed"),
+        (~failed & ~line_quality.loses_too_much(report)).alias("kept"),
+        "report.n_words_left", F.sha2("report.text", 256).alias("cleaned_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_rows(documents: DataFrame, delivered: Mapping[str, str]) -> DataFrame:
+    """Each document's proof in the manifest, and whether its delivered copy still leads to the root.
+
+    ``delivered`` names, for columns that a delivery may have changed, the column
+    that holds the delivered value.
+    """
+    sent = [F.col(delivered.get(c, c)) for c in MANIFEST_COLUMNS]
+    leaves = documents.select("doc_id", "lang", manifest.row_hash(*map(F.col, MANIFEST_COLUMNS)).alias("leaf"),
+                              manifest.row_hash(*sent).alias("sent"))
+    proven = manifest.manifest(leaves).withColumn("folded_root", manifest.root_of(F.col("sent"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
