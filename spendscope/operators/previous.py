@@ -1,85 +1,105 @@
 """Previous row per key in a total order, safe for very large keys.
 
-``lag()`` over ``Window.partitionBy(customer)`` sorts each customer inside one
-task, so a customer holding a large share of all rows would become one huge
-task. Here each customer's timeline is cut into consecutive time segments and
-the window runs per (customer, segment). The first row of a segment takes its
-predecessor from a one-row-per-segment summary: the last row of the preceding
-non-empty segment. That summary is pre-aggregated map-side, so its shuffle
-carries one row per (customer, segment) and map task; the per-customer window
-over it sees at most one row per segment, which is bounded by the time span
-divided by the segment width, whatever the customer's row count.
+``lag()`` over ``Window.partitionBy(customer)`` needs one shuffle and one sort, but
+brings each customer's rows into one task. :func:`segments_for` counts the rows per
+key first. If none is too large, which is the usual case, plain ``lag`` is used.
+
+Otherwise each key's order is cut into consecutive segments, and the window runs per
+(key, segment). Rows with a time are cut by time, rows without one by the first
+characters of their id. A segment's first row takes its predecessor from a summary
+with one row per segment, the last row of the segment before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.timefns import wall_seconds
 
-# Segment used for rows without a time: after every timed segment, as the
-# per-key order puts missing times last.
-_NULL_TIME_SEGMENT = 2**62
+#: Rows of one key, or of one segment, that a task sorts at most.
+TARGET_ROWS = 5_000_000
+
+# Widths to choose from, in seconds: a month, a day, an hour, a minute, a second.
+_WIDTHS = (30 * 86_400, 86_400, 3600, 60, 1)
+# Sort rows without a time, or without an id, after all others.
+_AFTER_ALL_TIMES = 2**62
+_AFTER_ALL_IDS = chr(0x10FFFF)
+
+
+@dataclass(frozen=True)
+class Segments:
+    """How each key's rows are cut: by ``seconds`` of time, or by ``id_chars`` leading id characters.
+
+    ``seconds=None`` leaves every key whole.
+    """
+    seconds: int | None
+    id_chars: int = 0
+
+    def of(self, ts: str, tie: str) -> Column:
+        """The segment of a row; segments sort like their rows."""
+        timed = F.floor(wall_seconds(F.col(ts)) / F.lit(self.seconds)).cast("long")
+        ids = F.coalesce(F.substring(tie, 1, self.id_chars), F.lit(_AFTER_ALL_IDS))
+        return F.struct(F.coalesce(timed, F.lit(_AFTER_ALL_TIMES)).alias("time"),
+                        F.when(F.col(ts).isNull(), ids).alias("ids"))
+
+
+WHOLE_KEYS = Segments(None)
+#: Used where rows are not counted first.
+HOURLY = Segments(3600, 8)
+
+
+def segments_for(df: DataFrame, key: str | Sequence[str] = "customer_id", ts: str = "txn_ts",
+                 tie: str = "txn_id", target_rows: int = TARGET_ROWS) -> Segments:
+    """Segments of at most ``target_rows`` rows, as wide as possible.
+
+    Runs one combining count per key, and more only if a key is too large. ``df`` may
+    hold more rows than the window will see, such as a feed before it is cleaned, so
+    that only a few columns of a table are read. Rows of one second stay together.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def largest(rows: DataFrame, *cell: Column) -> int:
+        return rows.groupBy(*keys, *cell).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+
+    if largest(df) <= target_rows:
+        return WHOLE_KEYS
+    timed, untimed = df.where(F.col(ts).isNotNull()), df.where(F.col(ts).isNull())
+    seconds = next((w for w in _WIDTHS if largest(timed, F.floor(wall_seconds(F.col(ts)) / w)) <= target_rows), 1)
+    longest = untimed.agg(F.max(F.length(tie))).first()[0] or 0
+    id_chars = next((n for n in range(longest) if largest(untimed, F.substring(tie, 1, n)) <= target_rows), longest)
+    return Segments(seconds, id_chars)
 
 
 def with_previous(df: DataFrame, key: str | Sequence[str] = "customer_id", ts: str = "txn_ts",
-                  tie: str = "txn_id", carry: Sequence[str] = ("amount_usd",),
-                  prefix: str = "prev_", segment_seconds: int = 3600) -> DataFrame:
+                  tie: str | Sequence[str] = "txn_id", carry: Sequence[str] = ("amount_usd",),
+                  prefix: str = "prev_", segments: Segments = HOURLY) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the values of the row before.
 
-    ``key`` is one column or several. Rows are ordered per key by ``ts``
-    ascending with nulls last, then by ``tie`` (which must be unique per
-    key). The first row of each key gets nulls. The result equals
-    ``lag(c).over(partitionBy(key).orderBy(ts, tie))``.
+    ``key`` is one column or several. Rows are ordered per key by ``ts``, then by
+    ``tie`` (one column or several, the first being the id), ascending with nulls
+    last. The first row of each key gets nulls. The result equals
+    ``lag(c).over(partitionBy(key).orderBy(ts, tie))``, whatever the segments.
     """
-    carry = list(carry)
     keys = [key] if isinstance(key, str) else list(key)
-    seg = F.when(F.col(ts).isNull(), F.lit(_NULL_TIME_SEGMENT)).otherwise(
-        F.floor(wall_seconds(F.col(ts)) / F.lit(segment_seconds))).cast("long")
-    order_key = F.struct(F.col(ts).isNull().alias("_ts_null"), F.col(ts).alias("_ts"),
-                         F.col(tie).alias("_tie"))
-    rows = df.withColumn("_seg", seg)
-
-    # Last row of every (key, segment): partial aggregation before the shuffle.
-    last = (rows.groupBy(*keys, "_seg")
-                .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order_key).alias("_last")))
-    # Predecessor segment's last row, handed to the next non-empty segment.
-    handoff = (last.withColumn("_from", F.lag("_last").over(
-                    Window.partitionBy(*keys).orderBy("_seg")))
-                   .where(F.col("_from").isNotNull())
-                   .select(*keys, "_seg", *[F.col("_from")[c].alias(c) for c in carry]))
-
-    marked_rows = rows.withColumn("_handoff", F.lit(False))
-    marked_handoff = handoff.withColumn("_handoff", F.lit(True))
-    both = marked_rows.unionByName(marked_handoff, allowMissingColumns=True)
-
-    w = (Window.partitionBy(*keys, "_seg")
-               .orderBy(F.col("_handoff").desc(), F.col(ts).asc_nulls_last(), F.col(tie).asc()))
-    out = both
-    for c in carry:
-        out = out.withColumn(prefix + c, F.lag(c).over(w))
-    return out.where(~F.col("_handoff")).drop("_seg", "_handoff")
-
-
-def segment_seconds_for(df: DataFrame, ts: str = "txn_ts", target_rows: int = 5_000_000,
-                        hot_share: float = 1 / 3) -> int:
-    """A segment width that keeps every (key, segment) under ``target_rows`` rows.
-
-    Sized for the worst case the jobs plan for: one key holding ``hot_share``
-    of all rows, spread over the whole time span. Small inputs get one
-    segment per key (no hand-offs at all); very large ones get segments of a
-    few seconds. Runs one aggregation (count, first and last time) over
-    ``df``, so use it on materialised rows.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.min(wall_seconds(F.col(ts))).alias("lo"),
-                   F.max(wall_seconds(F.col(ts))).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None:
-        return 86_400
-    span = max(hi - lo, 1)
-    width = span * target_rows / max(n * hot_share, 1.0)
-    return int(min(max(width, 1), span + 1))
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    order = [F.col(c).asc_nulls_last() for c in (ts, *ties)]
+    if segments.seconds is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
+
+    rows = df.withColumn("_seg", segments.of(ts, ties[0]))
+    place = F.struct(*[x for i, c in enumerate((ts, *ties))
+                       for x in (F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(f"_value{i}"))])
+    # Last row of every segment, combined before the shuffle, handed to the next one.
+    last = rows.groupBy(*keys, "_seg").agg(F.max_by(F.struct(*carry), place).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_seg"))
+    handed = (last.withColumn("_from", before).where(F.col("_from").isNotNull())
+              .select(*keys, "_seg", *[F.col("_from")[c].alias(c) for c in carry], F.lit(True).alias("_handed")))
+    both = rows.withColumn("_handed", F.lit(False)).unionByName(handed, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_seg").orderBy(F.col("_handed").desc(), *order)
+    return (both.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
+            .where(~F.col("_handed")).drop("_seg", "_handed"))

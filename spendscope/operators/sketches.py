@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope import schema as S
+from spendscope.operators.previous import HOURLY, Segments
 from spendscope.operators.spikes import spend_spikes
 
 
@@ -44,14 +45,15 @@ def approx_amount_quantiles(clean: DataFrame, quantiles=(0.5, 0.95, 0.99),
                     *[F.col("_q")[i].cast(S.AMOUNT_TYPE).alias(n) for i, n in enumerate(names)])
 
 
-def top_spike_customers(clean: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR) -> DataFrame:
+def top_spike_customers(clean: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR,
+                        segments: Segments = HOURLY) -> DataFrame:
     """The ``n`` customers with the most spend spikes, with their spike counts.
 
     The per-customer count is a combining aggregation over the spike rows (a
     one-pass frequency summary whose counts are exact, so they meet any
     over-estimate bound); the top ``n`` is then taken per partition and merged.
     """
-    spikes = spend_spikes(clean, factor, ordered=False)
+    spikes = spend_spikes(clean, factor, ordered=False, segments=segments)
     counts = spikes.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("customer_id").asc()).limit(n)
 

@@ -17,19 +17,19 @@ from spendscope import schema as S
 from spendscope.functions import rules
 from spendscope.operators.cleaning import approved
 from spendscope.functions.timefns import wall_seconds
-from spendscope.operators.previous import with_previous
+from spendscope.operators.previous import HOURLY, Segments, with_previous
 
 REPORT_COLUMNS = ("txn_id", "customer_id", "txn_ts", "prev_amount", "current_amount",
                   "increase_factor")
 
 
 def approved_with_previous(rows: DataFrame, approved_value: str = S.APPROVED,
-                           segment_seconds: int = 3600, batch_keys=(),
-                           keep=()) -> DataFrame:
+                           segments: Segments = HOURLY, batch_keys=(),
+                           keep=(), tie="txn_id") -> DataFrame:
     """Approved rows with the previous approved row's amount, id and time.
 
     Adds ``prev_amount``, ``prev_txn_id`` and ``prev_txn_ts``; per customer the
-    order is ``txn_ts`` ascending with nulls last, then ``txn_id``. With
+    order is ``txn_ts`` ascending with nulls last, then ``tie``. With
     ``batch_keys`` (e.g. a business date) each batch is its own history.
     Only the columns the report needs travel through the shuffle, plus
     ``keep``.
@@ -37,15 +37,15 @@ def approved_with_previous(rows: DataFrame, approved_value: str = S.APPROVED,
     batch_keys = list(batch_keys)
     slim = approved(rows, approved_value=approved_value).select(
         *batch_keys, "txn_id", "customer_id", "txn_ts", "amount_usd", *keep)
-    out = with_previous(slim, key=[*batch_keys, "customer_id"],
+    out = with_previous(slim, key=[*batch_keys, "customer_id"], tie=tie,
                         carry=("amount_usd", "txn_id", "txn_ts"),
-                        prefix="prev_", segment_seconds=segment_seconds)
+                        prefix="prev_", segments=segments)
     return out.withColumnRenamed("prev_amount_usd", "prev_amount")
 
 
-def previous_approved_amount(rows: DataFrame) -> DataFrame:
+def previous_approved_amount(rows: DataFrame, segments: Segments = HOURLY) -> DataFrame:
     """Each approved row with ``prev_amount``, the customer's previous approved amount."""
-    return approved_with_previous(rows).select(
+    return approved_with_previous(rows, segments=segments).select(
         "txn_id", "customer_id", "txn_ts", "amount_usd", "prev_amount")
 
 
@@ -79,26 +79,26 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def spend_spikes(rows: DataFrame, factor=S.SPIKE_FACTOR, missing_amount: str = "skip",
-                 ordered: bool = True, segment_seconds: int = 3600) -> DataFrame:
+                 ordered: bool = True, segments: Segments = HOURLY, tie="txn_id") -> DataFrame:
     """The spend-spike report over cleaned (or stored) transaction rows.
 
-    ``segment_seconds`` bounds the work per task of the predecessor step
-    (see :func:`spendscope.operators.previous.segment_seconds_for`).
+    ``segments`` bounds the work per task of the predecessor step
+    (see :func:`spendscope.operators.previous.segments_for`).
     """
-    with_prev = approved_with_previous(rows, segment_seconds=segment_seconds)
+    with_prev = approved_with_previous(rows, segments=segments, tie=tie)
     report = mark_spikes(with_prev, factor, missing_amount).select(*REPORT_COLUMNS)
     return sort_report(report) if ordered else report
 
 
-def spike_predecessors(rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
+def spike_predecessors(rows: DataFrame, factor=S.SPIKE_FACTOR, segments: Segments = HOURLY) -> DataFrame:
     """Each spike with the id and time of the approved row it was compared with."""
-    return mark_spikes(approved_with_previous(rows), factor).select(
+    return mark_spikes(approved_with_previous(rows, segments=segments), factor).select(
         "txn_id", "customer_id", "txn_ts", "prev_txn_id", "prev_txn_ts", "prev_amount",
         "current_amount", "increase_factor")
 
 
 def flag_and_spike_alerts(flagged_rows: DataFrame, factor=S.SPIKE_FACTOR,
-                          approved_value: str = S.APPROVED) -> DataFrame:
+                          approved_value: str = S.APPROVED, segments: Segments = HOURLY) -> DataFrame:
     """Cleaned rows that are flagged as unusual, a spend spike, or both.
 
     ``flagged_rows`` are clean rows carrying ``is_unusual_amount``. Spikes are
@@ -107,7 +107,7 @@ def flag_and_spike_alerts(flagged_rows: DataFrame, factor=S.SPIKE_FACTOR,
     be flagged: the two parts are unioned, with no join back on the id.
     """
     cols = ("txn_id", "customer_id", "txn_ts", "amount_usd", "is_unusual_amount", "is_spike")
-    approved_part = (approved_with_previous(flagged_rows, approved_value,
+    approved_part = (approved_with_previous(flagged_rows, approved_value, segments,
                                             keep=("is_unusual_amount",))
                      .withColumn("is_spike", spike_condition(factor))
                      .where(F.col("is_unusual_amount") | F.col("is_spike")))
@@ -118,22 +118,22 @@ def flag_and_spike_alerts(flagged_rows: DataFrame, factor=S.SPIKE_FACTOR,
     return approved_part.select(*cols).unionByName(other_part.select(*cols))
 
 
-def customer_spike_summary(rows: DataFrame, factor=S.SPIKE_FACTOR) -> DataFrame:
+def customer_spike_summary(rows: DataFrame, factor=S.SPIKE_FACTOR, segments: Segments = HOURLY) -> DataFrame:
     """Per customer with spikes: count, largest non-null factor, earliest spike time."""
-    spikes = spend_spikes(rows, factor, ordered=False)
+    spikes = spend_spikes(rows, factor, ordered=False, segments=segments)
     return spikes.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("spike_count"),
         F.max("increase_factor").alias("max_factor"),
         F.min("txn_ts").alias("first_spike_ts"))
 
 
-def spike_factor_sweep(rows: DataFrame, factors=(2, 3, 5, 10)) -> DataFrame:
+def spike_factor_sweep(rows: DataFrame, factors=(2, 3, 5, 10), segments: Segments = HOURLY) -> DataFrame:
     """Number of spikes for each threshold factor, from one pass over the rows.
 
     The predecessor step runs once; each factor is one conditional count in
     the same final aggregation, so adding factors adds no pass over the data.
     """
-    with_prev = approved_with_previous(rows)
+    with_prev = approved_with_previous(rows, segments=segments)
     counts = with_prev.agg(*[
         F.count_if(rules.is_spike("amount_usd", "prev_amount", k)).alias(f"k{k}")
         for k in factors])
@@ -142,13 +142,13 @@ def spike_factor_sweep(rows: DataFrame, factors=(2, 3, 5, 10)) -> DataFrame:
                  .select(F.col("factor").cast("int"), F.col("spike_count").cast("long"))
 
 
-def largest_spikes(rows: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR) -> DataFrame:
+def largest_spikes(rows: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR, segments: Segments = HOURLY) -> DataFrame:
     """The ``n`` spikes with the largest non-null factor, ties by id; ranked 1..n.
 
     The limit is the feature (a triage list). Spark plans it as a per-partition
     top-n followed by a merge of those small lists.
     """
-    top = (spend_spikes(rows, factor, ordered=False)
+    top = (spend_spikes(rows, factor, ordered=False, segments=segments)
            .where(F.col("increase_factor").isNotNull())
            .orderBy(F.col("increase_factor").desc(), F.col("txn_id").asc())
            .limit(n))
@@ -158,7 +158,7 @@ def largest_spikes(rows: DataFrame, n: int = 100, factor=S.SPIKE_FACTOR) -> Data
     return ranked.select("rank", *REPORT_COLUMNS)
 
 
-def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR) -> DataFrame:
+def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR, segments: Segments = HOURLY) -> DataFrame:
     """Spikes that follow the same customer's previous spike within ``days`` days.
 
     Spikes are ordered per customer like the report (time, nulls last, then
@@ -166,9 +166,9 @@ def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR) -> Data
     and it comes at most ``days`` days after it. The predecessor step is the
     segmented one, so a customer with very many spikes is still split.
     """
-    spike_rows = spend_spikes(rows, factor, ordered=False).select("txn_id", "customer_id",
+    spike_rows = spend_spikes(rows, factor, ordered=False, segments=segments).select("txn_id", "customer_id",
                                                                   "txn_ts")
-    with_prev = with_previous(spike_rows, carry=("txn_id", "txn_ts"), prefix="prev_spike_")
+    with_prev = with_previous(spike_rows, carry=("txn_id", "txn_ts"), prefix="prev_spike_", segments=segments)
     within = (F.col("txn_ts").isNotNull() & F.col("prev_spike_txn_ts").isNotNull()
               & (F.col("txn_ts") <= F.col("prev_spike_txn_ts") + F.expr(f"INTERVAL {int(days)} DAYS")))
     gap = wall_seconds(F.col("txn_ts")) - wall_seconds(F.col("prev_spike_txn_ts"))
@@ -178,7 +178,7 @@ def spike_streaks(rows: DataFrame, days: int = 7, factor=S.SPIKE_FACTOR) -> Data
 
 
 def customer_spike_rate(rows: DataFrame, factor=S.SPIKE_FACTOR,
-                        approved_value: str = S.APPROVED) -> DataFrame:
+                        approved_value: str = S.APPROVED, segments: Segments = HOURLY) -> DataFrame:
     """Per customer with approved rows: approved rows, spikes and spikes per approved row.
 
     Both counts are aggregated per customer before they are joined, so the
@@ -186,7 +186,7 @@ def customer_spike_rate(rows: DataFrame, factor=S.SPIKE_FACTOR,
     """
     approved_counts = (approved(rows, approved_value=approved_value)
                        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("approved_count")))
-    spike_counts = (spend_spikes(rows, factor, ordered=False)
+    spike_counts = (spend_spikes(rows, factor, ordered=False, segments=segments)
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("spike_count")))
     joined = approved_counts.join(spike_counts, "customer_id", "left")
     spikes_n = F.coalesce(F.col("spike_count"), F.lit(0)).cast("long")

@@ -1,12 +1,15 @@
 """Read-only reports over a data folder, one function per report.
 
 Each function takes a Spark session and the folder holding the tables
-(``card_txn``, ``feed_files``, ``prior_fact``, ...) and returns a lazy
-DataFrame; nothing runs until the caller acts on it.
+(``card_txn``, ``feed_files``, ``prior_fact``, ...) and returns a DataFrame. Most work
+runs when the caller acts on it; sizes are measured, and rows that several steps share
+are materialised, at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from spendscope import schema as S
 from spendscope.operators import audits, checks, history, modeling, scoring, sketches, spikes
 from spendscope.operators.cleaning import clean_rows, impute_rejected_amounts
 from spendscope.operators.ordering import keep_first, number_rows
+from spendscope.operators.previous import Segments, segments_for
 from spendscope.session import cut_lineage
 from spendscope.sources import tables
 
@@ -22,6 +26,20 @@ def _clean(spark: SparkSession, folder: str, flag: bool = False) -> DataFrame:
     return clean_rows(tables.card_txn(spark, folder), flag=flag)
 
 
+def _segments(*stored: DataFrame) -> Segments:
+    """Segments for the previous-row step, from two or three columns of the tables that it reads."""
+    columns = [t.select("customer_id", "txn_ts", "txn_id") for t in stored]
+    return segments_for(reduce(DataFrame.unionAll, columns))
+
+
+def _feed_segments(spark: SparkSession, folder: str) -> Segments:
+    return _segments(tables.card_txn(spark, folder))
+
+
+def _history_segments(spark: SparkSession, folder: str) -> Segments:
+    return _segments(tables.card_txn(spark, folder), tables.prior_fact(spark, folder))
+
+
 # --- cleaning rules -----------------------------------------------------------
 
 def source_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,71 +98,64 @@ def fact_transaction(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.build_star(cut_lineage(_clean(spark, folder, flag=True))).fact
 
 
-def clean_and_model_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the whole star once and return its fact table.
-
-    The clean rows are materialised once, so the two dimensions and the fact
-    are computed from the same rows without re-running deduplication.
-    """
-    star = modeling.build_star(cut_lineage(_clean(spark, folder, flag=True)))
-    return star.fact
-
-
 # --- spend spikes ------------------------------------------------------------
 
 def previous_approved_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Approved clean rows with the customer's previous approved amount."""
-    return spikes.previous_approved_amount(_clean(spark, folder))
+    return spikes.previous_approved_amount(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The spend-spike report over the cleaned feed."""
-    return spikes.spend_spikes(_clean(spark, folder))
+    return spikes.spend_spikes(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def spend_spikes_report_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The spend-spike report that also lists missing amounts after a known one."""
-    return spikes.spend_spikes(_clean(spark, folder), missing_amount="report")
+    return spikes.spend_spikes(_clean(spark, folder), missing_amount="report",
+                               segments=_feed_segments(spark, folder))
 
 
 def spike_predecessors(spark: SparkSession, folder: str) -> DataFrame:
     """Each spike with the approved transaction it was compared with."""
-    return spikes.spike_predecessors(_clean(spark, folder))
+    return spikes.spike_predecessors(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def flag_and_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows that are flagged, spikes, or both (clean rows computed once)."""
-    return spikes.flag_and_spike_alerts(cut_lineage(_clean(spark, folder, flag=True)))
+    return spikes.flag_and_spike_alerts(cut_lineage(_clean(spark, folder, flag=True)),
+                                        segments=_feed_segments(spark, folder))
 
 
 def customer_spike_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Spike count, largest factor and first spike time per customer."""
-    return spikes.customer_spike_summary(_clean(spark, folder))
+    return spikes.customer_spike_summary(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def spike_factor_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Spike counts for factors 2, 3, 5 and 10."""
-    return spikes.spike_factor_sweep(_clean(spark, folder))
+    return spikes.spike_factor_sweep(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def spike_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Spikes within 7 days of the same customer's previous spike."""
-    return spikes.spike_streaks(_clean(spark, folder))
+    return spikes.spike_streaks(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 def largest_spikes_top100(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 spikes with the largest factor, for triage."""
-    return spikes.largest_spikes(_clean(spark, folder), n=100)
+    return spikes.largest_spikes(_clean(spark, folder), n=100, segments=_feed_segments(spark, folder))
 
 
 def stored_spend_spike_report(spark: SparkSession, folder: str) -> DataFrame:
     """The spend-spike report over the stored fact table, rows as stored."""
-    return spikes.spend_spikes(tables.prior_fact(spark, folder))
+    fact = tables.prior_fact(spark, folder)
+    return spikes.spend_spikes(fact, segments=_segments(fact))
 
 
 def history_spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The spend-spike report over stored history merged with the cleaned feed."""
-    return spikes.spend_spikes(_spend_history(spark, folder))
+    return spikes.spend_spikes(_spend_history(spark, folder), segments=_history_segments(spark, folder))
 
 
 def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +183,8 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spike_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, over stored history merged with the cleaned feed: approved
     rows, spikes and spikes per approved row."""
-    return spikes.customer_spike_rate(_spend_history(spark, folder))
+    return spikes.customer_spike_rate(_spend_history(spark, folder),
+                                      segments=_history_segments(spark, folder))
 
 
 def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +195,7 @@ def customer_spend_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_spike_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with the most spend spikes."""
-    return sketches.top_spike_customers(_clean(spark, folder))
+    return sketches.top_spike_customers(_clean(spark, folder), segments=_feed_segments(spark, folder))
 
 
 # --- key checks and audits -------------------------------------------------------
@@ -263,60 +275,24 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- history ------------------------------------------------------------------
 
-def _merged_merchant_dim(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
-    return history.merge_merchant_dim(tables.prior_merchant_dim(spark, folder), clean)
-
-
 def _spend_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history merged with the cleaned feed, with the columns that spend reports read."""
     return history.upsert_facts(tables.prior_fact(spark, folder), _clean(spark, folder),
                                 ("txn_id", "customer_id", "txn_ts", "amount_usd", "status"))
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    # The clean rows feed the merged dimension and the fact rows: computed once.
-    flagged = cut_lineage(_clean(spark, folder, flag=True))
-    dim = _merged_merchant_dim(spark, folder, flagged)
-    return history.upsert_facts(tables.prior_fact(spark, folder),
-                                history.feed_facts(flagged, dim))
-
-
-def merchant_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored merchant-type dimension extended with the feed's new types."""
-    return _merged_merchant_dim(spark, folder, _clean(spark, folder))
-
-
 def merchant_id_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant types whose fresh id differs from the stored id."""
     return history.merchant_id_drift(tables.prior_merchant_dim(spark, folder),
                                      _clean(spark, folder))
 
 
-def customer_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored customer dimension extended with the feed's customers."""
-    return history.merge_customer_dim(tables.prior_customer_dim(spark, folder),
-                                      _clean(spark, folder))
-
-
 def new_customers_in_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Feed customers the stored dimension lacks, with first time and row count."""
     return history.new_customers(_clean(spark, folder),
                                  tables.prior_customer_dim(spark, folder))
 
 
-def fact_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored fact history with the cleaned feed merged in by transaction id."""
-    return _history(spark, folder)
-
-
-def fact_history_append_new_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored fact history with only the feed's new transaction ids appended."""
-    flagged = _clean(spark, folder, flag=True)
-    dim = _merged_merchant_dim(spark, folder, flagged)
-    return history.append_new_facts(tables.prior_fact(spark, folder),
-                                    history.feed_facts(flagged, dim))
-
-
 # --- scoring --------------------------------------------------------------------
 
 def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from spendscope.operators.joins import small_side
-from spendscope.operators.previous import segment_seconds_for
+from spendscope.operators.previous import WHOLE_KEYS, segments_for
 
 
 def _plan(df) -> str:
@@ -21,6 +21,6 @@ def test_small_side_broadcasts_only_within_its_bound(spark):
     assert over is lookup
 
 
-def test_segment_width_on_empty_input(spark):
-    empty = spark.createDataFrame([], "txn_ts timestamp_ntz")
-    assert segment_seconds_for(empty) == 86_400
+def test_empty_input_needs_no_segments(spark):
+    empty = spark.createDataFrame([], "customer_id string, txn_id string, txn_ts timestamp_ntz")
+    assert segments_for(empty) == WHOLE_KEYS

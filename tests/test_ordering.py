@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from helpers import assert_same_rows, rows
 from spendscope.operators import spikes
 from spendscope.operators.cleaning import clean_rows
 from spendscope.operators.ordering import keep_first, number_rows
-from spendscope.operators.previous import segment_seconds_for, with_previous
+from spendscope.operators.previous import WHOLE_KEYS, Segments, segments_for, with_previous
 from spendscope.sources import tables
 
 
@@ -31,17 +32,30 @@ def _random_rows(seed: int, n: int = 3000):
     return out
 
 
-def test_with_previous_equals_plain_lag(spark):
-    df = spark.createDataFrame(_random_rows(7),
-                               "txn_id string, customer_id string, txn_ts timestamp_ntz, "
-                               "amount_usd decimal(18,2)").repartition(7)
-    # Small segments, so a customer's rows span many segments and handoffs.
-    got = with_previous(df, carry=("amount_usd", "txn_id"), segment_seconds=600)
-    w = Window.partitionBy("customer_id").orderBy(F.col("txn_ts").asc_nulls_last(), "txn_id")
+ROW = "txn_id string, customer_id string, txn_ts timestamp_ntz, amount_usd decimal(18,2)"
+
+
+def _assert_equals_plain_lag(df, segments):
+    got = with_previous(df, carry=("amount_usd", "txn_id"), segments=segments)
+    w = Window.partitionBy("customer_id").orderBy(F.col("txn_ts").asc_nulls_last(), F.col("txn_id").asc_nulls_last())
     want = (df.withColumn("prev_amount_usd", F.lag("amount_usd").over(w))
               .withColumn("prev_txn_id", F.lag("txn_id").over(w)))
-    cols = ["txn_id", "customer_id", "txn_ts", "amount_usd", "prev_amount_usd", "prev_txn_id"]
-    assert_same_rows(rows(got.select(cols)), rows(want.select(cols)))
+    assert_same_rows(rows(got.select(want.columns)), rows(want))
+
+
+@pytest.mark.parametrize("segments", [WHOLE_KEYS, Segments(600, 0), Segments(86_400, 5)])
+def test_with_previous_equals_plain_lag(spark, segments):
+    _assert_equals_plain_lag(spark.createDataFrame(_random_rows(7), ROW).repartition(7), segments)
+
+
+def test_hot_customer_full_of_missing_times_is_cut_by_id(spark):
+    data = [(f"T{i:05d}", "HOT" if i % 3 else f"C{i % 7}", None, Decimal(i)) for i in range(2000)]
+    data += [(None, "HOT", None, Decimal(1)), *_random_rows(8, 500)]
+    df = spark.createDataFrame(data, ROW).repartition(5)
+    segments = segments_for(df, target_rows=100)
+    largest = df.groupBy("customer_id", segments.of("txn_ts", "txn_id")).count().agg(F.max("count")).first()[0]
+    assert largest <= 100 and segments.seconds > 1
+    _assert_equals_plain_lag(df, segments)
 
 
 def test_number_rows_is_gap_free_and_independent_of_partitioning(spark):
@@ -69,13 +83,12 @@ def test_keep_first_picks_file_order_and_is_idempotent(spark):
     assert sorted(rows(keep_first(once))) == sorted(rows(once))
 
 
-def test_spike_report_does_not_depend_on_segment_width(spark, data_dir):
+def test_spike_report_does_not_depend_on_segments(spark, data_dir):
     clean = clean_rows(tables.card_txn(spark, str(data_dir / "odd"))).cache()
-    widths = [60, 3600, 86_400 * 400, segment_seconds_for(clean)]
-    reports = [rows(spikes.spend_spikes(clean, segment_seconds=w)) for w in widths]
+    cuts = [Segments(60, 3), Segments(3600, 8), segments_for(clean, target_rows=200), segments_for(clean)]
+    reports = [rows(spikes.spend_spikes(clean, segments=cut)) for cut in cuts]
     assert all(r == reports[0] for r in reports[1:])
-    # Small inputs need no segmentation: one segment spans all their time.
-    assert segment_seconds_for(clean) > 30 * 86_400
+    assert cuts[-1] == WHOLE_KEYS
 
 
 def test_keep_first_with_a_hot_id_holding_a_third_of_rows(spark):
