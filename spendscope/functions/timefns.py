@@ -22,3 +22,12 @@ def date_in_name(name: Column, prefix: str = "txn_") -> Column:
     """The ``yyyyMMdd`` date written right after ``prefix`` in a file name; null if none."""
     digits = F.regexp_extract(name, prefix + r"(\d{8})", 1)
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from one wall-clock time to a later one, rounded down."""
+    def micros(ts: Column) -> Column:
+        fraction = F.date_part(F.lit("SECOND"), ts) % 1
+        return wall_seconds(ts) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+    return F.floor((micros(later) - micros(earlier)) / 1_000_000).cast("long")

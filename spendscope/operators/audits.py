@@ -14,6 +14,7 @@ from spendscope import schema as S
 from spendscope.functions import rules
 from spendscope.functions.timefns import at_time_of_day, date_in_name, wall_seconds
 from spendscope.operators.joins import small_side
+from spendscope.session import cut_lineage
 
 
 def count_rows():
@@ -210,3 +211,28 @@ def resend_drift_report(feed: DataFrame) -> DataFrame:
                                      *[F.coalesce(differs(c), F.lit(False)).alias(f"{c}_differs")
                                        for c in fields])
     return out.where(F.col("copies") > 1)
+
+
+def daily_spend_totals(feed: DataFrame, clean: DataFrame, approved_value: str = S.APPROVED) -> DataFrame:
+    """Approved spend by day and merchant type with subtotals, as delivered and without repeated ids.
+
+    ``clean`` is the feed's first row per id. Both sides are summed per day and type
+    first; the subtotals are formed from these few rows. The grand total is always there.
+    """
+    def measured(rows: DataFrame, side: str) -> DataFrame:
+        return (rows.where(F.col("status") == approved_value)
+                .groupBy(F.to_date("txn_ts").alias("txn_date"), "merchant_type")
+                .agg(count_rows().alias(f"{side}_txns"), F.sum("amount_usd").alias(f"{side}_usd")))
+
+    cells = cut_lineage(measured(feed, "delivered").unionByName(measured(clean, "clean"), allowMissingColumns=True))
+    sums = []
+    for side in ("delivered", "clean"):
+        sums += [F.coalesce(F.sum(f"{side}_txns"), F.lit(0)).cast("long").alias(f"{side}_txns"),
+                 F.coalesce(F.sum(f"{side}_usd"), F.lit(0)).cast("decimal(28,2)").alias(f"{side}_usd")]
+    by = ["txn_date", "merchant_type"]
+    level = F.element_at(F.array(*map(F.lit, ("day_type", "day", "type"))), (F.grouping_id() + 1).cast("int"))
+    groups = cells.groupingSets([by, by[:1], by[1:]], *by).agg(level.alias("level"), *sums)
+    total = cells.agg(*sums).withColumn("level", F.lit("total"))
+    return groups.unionByName(total, allowMissingColumns=True).select(
+        "level", *by, "delivered_txns", "delivered_usd", "clean_txns", "clean_usd",
+        (F.col("delivered_usd") - F.col("clean_usd")).cast("decimal(28,2)").alias("overstated_usd"))

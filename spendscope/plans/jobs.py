@@ -11,9 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.operators import alerts
 from spendscope.operators.cleaning import clean_rows
 from spendscope.operators.modeling import build_star, rejoin_star
-from spendscope.plans import daily, history_jobs, ingest
+from spendscope.operators.previous import segments_for
+from spendscope.plans import daily, history_jobs, ingest, version_store
 from spendscope.session import cut_lineage, scratch_path
 from spendscope.sources import sinks, tables
 
@@ -129,3 +131,18 @@ def csv_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     result = ingest.ingest_feed(spark, tables.feed_lines(spark, folder),
                                 scratch_path(spark, "ingest"))
     return result.quarantine
+
+
+def transaction_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each transaction as later files re-sent it, from the stored table."""
+    return version_store.load_files(spark, tables.card_txn(spark, folder), scratch_path(spark, "versions"))
+
+
+def fraud_review_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases that gather each customer's fraud signals, stored beside their alerts."""
+    feed, target = tables.card_txn(spark, folder), scratch_path(spark, "review")
+    flagged = cut_lineage(clean_rows(feed, flag=True))
+    found = alerts.review_alerts(flagged, segments_for(feed))
+    sinks.write_table(alerts.in_cases(found), target, "review_alerts")
+    sinks.write_table(alerts.review_cases(sinks.read_stored(spark, target, "review_alerts")), target, "review_cases")
+    return sinks.read_stored(spark, target, "review_cases")

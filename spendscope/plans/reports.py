@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope import schema as S
-from spendscope.operators import audits, checks, history, modeling, scoring, sketches, spikes
+from spendscope.operators import alerts, audits, checks, history, modeling, scoring, sketches, spikes
 from spendscope.operators.cleaning import clean_rows, impute_rejected_amounts
 from spendscope.operators.ordering import keep_first, number_rows
 from spendscope.operators.previous import Segments, segments_for
+from spendscope.plans import daily
 from spendscope.session import cut_lineage
 from spendscope.sources import tables
 
@@ -26,10 +27,10 @@ def _clean(spark: SparkSession, folder: str, flag: bool = False) -> DataFrame:
     return clean_rows(tables.card_txn(spark, folder), flag=flag)
 
 
-def _segments(*stored: DataFrame) -> Segments:
-    """Segments for the previous-row step, from two or three columns of the tables that it reads."""
-    columns = [t.select("customer_id", "txn_ts", "txn_id") for t in stored]
-    return segments_for(reduce(DataFrame.unionAll, columns))
+def _segments(*stored: DataFrame, key=("customer_id",)) -> Segments:
+    """Segments for the previous-row step, from the few columns of its tables that set them."""
+    columns = [t.select(*key, "txn_ts", "txn_id") for t in stored]
+    return segments_for(reduce(DataFrame.unionAll, columns), key)
 
 
 def _feed_segments(spark: SparkSession, folder: str) -> Segments:
@@ -168,6 +169,28 @@ def tied_approved_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.tied_approved_timestamps(_clean(spark, folder))
 
 
+def suspected_double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved charges that repeat an equal one within 10 minutes under another id."""
+    return alerts.suspected_double_charges(
+        _clean(spark, folder), segments=_segments(tables.card_txn(spark, folder), key=alerts.SAME_CHARGE))
+
+
+def approvals_after_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved rows right after three or more rejected attempts within 60 minutes."""
+    return alerts.approvals_after_rejections(_clean(spark, folder), segments=_feed_segments(spark, folder))
+
+
+def late_row_spike_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes that appear or disappear when late rows are reported on their own date."""
+    return daily.late_row_impact(daily.dated_feed(tables.card_txn(spark, folder), tables.feed_files(spark, folder)))
+
+
+def daily_spend_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved spend by day and merchant type with subtotals, with and without repeated ids."""
+    feed = tables.card_txn(spark, folder)
+    return audits.daily_spend_totals(feed, keep_first(feed))
+
+
 # --- approximate summaries ------------------------------------------------------
 
 def approx_distinct_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:

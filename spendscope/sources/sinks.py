@@ -50,10 +50,14 @@ def _table_versions(spark: SparkSession, store: str, name: str, complete: bool)
     return sorted(int(p.getName().rpartition("-")[2]) for p in paths)
 
 
+def complete_versions(spark: SparkSession, store: str, name: str) -> list[str]:
+    """Folders of a stored table's versions whose writes were completed, oldest first."""
+    return [f"{store.rstrip('/')}/{name}/version-{n}" for n in _table_versions(spark, store, name, complete=True)]
+
+
 def current_version(spark: SparkSession, store: str, name: str) -> str:
     """Folder of the newest version of a stored table whose write was completed."""
-    newest = _table_versions(spark, store, name, complete=True)[-1]
-    return f"{store.rstrip('/')}/{name}/version-{newest}"
+    return complete_versions(spark, store, name)[-1]
 
 
 def write_version(df: DataFrame, store: str, name: str) -> None:

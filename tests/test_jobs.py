@@ -27,6 +27,8 @@ JOB_SQL = {
     "fact_history_append_new_ids": ("fact_history_append_new_ids", False),
     "merchant_dim_merge": ("merchant_dim_merge", False),
     "customer_dim_merge": ("customer_dim_merge", False),
+    "transaction_version_history": ("transaction_version_history", False),
+    "fraud_review_cases": ("fraud_review_cases", False),
 }
 
 
