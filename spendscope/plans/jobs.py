@@ -15,7 +15,7 @@ from spendscope.operators import alerts
 from spendscope.operators.cleaning import clean_rows
 from spendscope.operators.modeling import build_star, rejoin_star
 from spendscope.operators.previous import segments_for
-from spendscope.plans import daily, history_jobs, ingest, version_store
+from spendscope.plans import daily, history_jobs, ingest, nightly, repair, version_store
 from spendscope.session import cut_lineage, scratch_path
 from spendscope.sources import sinks, tables
 
@@ -146,3 +146,15 @@ def fraud_review_cases(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_table(alerts.in_cases(found), target, "review_alerts")
     sinks.write_table(alerts.review_cases(sinks.read_stored(spark, target, "review_alerts")), target, "review_cases")
     return sinks.read_stored(spark, target, "review_cases")
+
+
+def stored_star_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact table after a repair of its keys and flags."""
+    return repair.repair_star(spark, _store(spark, folder, "fact", "dim_customer", "dim_merchant"))
+
+
+def nightly_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw delivery files merged into the stored star; the stored report of spikes among them."""
+    return nightly.load_night(spark, tables.feed_lines(spark, folder),
+                              _store(spark, folder, "fact", "dim_customer", "dim_merchant"),
+                              scratch_path(spark, "nightly"))

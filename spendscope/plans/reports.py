@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope import schema as S
-from spendscope.operators import alerts, audits, checks, history, modeling, scoring, sketches, spikes
+from spendscope.operators import (activity, alerts, audits, checks, history, modeling, refunds, scoring,
+                                  segmentation, sketches, spikes)
 from spendscope.operators.cleaning import clean_rows, impute_rejected_amounts
 from spendscope.operators.ordering import keep_first, number_rows
 from spendscope.operators.previous import Segments, segments_for
@@ -316,6 +317,30 @@ def new_customers_in_feed(spark: SparkSession, folder: str) -> DataFrame:
                                  tables.prior_customer_dim(spark, folder))
 
 
+def _known_transactions(spark: SparkSession, folder: str, clean: DataFrame) -> DataFrame:
+    """Clean rows plus stored rows of other ids; stored rows that are equal count once."""
+    return history.upsert_facts(tables.prior_fact(spark, folder).distinct(), clean,
+                                ("txn_id", "customer_id", "txn_ts", "amount_usd", "status"))
+
+
+def customer_activity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean row with what its customer had done in the day and the month before it."""
+    clean = cut_lineage(_clean(spark, folder))
+    return activity.activity_features(clean, _known_transactions(spark, folder, clean),
+                                      _history_segments(spark, folder))
+
+
+def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund with the charge it returns, over stored history and feed."""
+    return refunds.refund_matching(_known_transactions(spark, folder, _clean(spark, folder)),
+                                   _history_segments(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped into 8 segments by how often and how much they spend."""
+    return segmentation.customer_segments(_known_transactions(spark, folder, _clean(spark, folder)))
+
+
 # --- scoring --------------------------------------------------------------------
 
 def spend_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ def sql_files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
-def sql_text(name: str) -> str:
-    """The text of the equivalent SQL file ``name``."""
-    return sql_files()[name].read_text()
+def sql_text(name: str, **parts: str) -> str:
+    """The text of the equivalent SQL file ``name``.
+
+    ``parts`` names tables that the text reads and the SQL files that compute them.
+    """
+    tables = ", ".join(f"{table} AS (\n{sql_text(part)})" for table, part in parts.items())
+    return (f"WITH {tables}\n" if tables else "") + sql_files()[name].read_text()

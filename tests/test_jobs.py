@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, duck, rows
 from spendscope import schema as S
 from spendscope.operators.checks import KeyViolation
-from spendscope.plans import daily, history_jobs, jobs
+from spendscope.plans import daily, history_jobs, jobs, nightly, repair
 from spendscope.sources import sinks, tables
 from spendscope.sqltext import sql_text
 
@@ -29,6 +29,7 @@ JOB_SQL = {
     "customer_dim_merge": ("customer_dim_merge", False),
     "transaction_version_history": ("transaction_version_history", False),
     "fraud_review_cases": ("fraud_review_cases", False),
+    "stored_star_repair": ("stored_star_repair", False),
 }
 
 
@@ -40,6 +41,14 @@ def test_job_matches_equivalent_sql(spark, data_dir, name):
     assert_same_rows(got, duck(folder, sql_text(sql_name)), ordered=ordered)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_nightly_load_matches_equivalent_sql(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    found = rows(jobs.nightly_history_load(spark, folder))
+    assert found
+    assert_same_rows(found, duck(folder, sql_text("nightly_history_load", accepted="csv_feed_ingest")))
+
+
 def _feed(spark, data):
     return spark.createDataFrame(data, S.CARD_TXN)
 
@@ -143,3 +152,56 @@ def test_backfill_rerun_without_spikes_empties_the_date(spark, scratch):
     assert {r[0] for r in rows(daily.run_backfill(spark, feed("90.00"), files, scratch))} == set(days)
     left = rows(daily.run_backfill(spark, feed("11.00"), files, scratch, dates=[days[0]]))
     assert {r[0] for r in left} == {days[1]}
+
+
+def _stored_star(spark, store, facts):
+    """A store with the given fact rows, two customers (one stored twice) and one merchant type."""
+    history_jobs.seed_store(store, spark.createDataFrame(facts, S.FACT),
+                            spark.createDataFrame([("A",), ("A",), ("B",)], S.DIM_CUSTOMER),
+                            spark.createDataFrame([("internacional", 1)], S.DIM_MERCHANT))
+
+
+def test_repair_sets_rows_aside_and_is_idempotent(spark, scratch):
+    # Made-up stored rows: a repeat that differs only in its flag, a conflict, two unknown merchants.
+    usd = Decimal("1500.00")
+    _stored_star(spark, scratch, [
+        ("T1", "A", 1, T0, usd, "aprobada", True), ("T1", "A", 1, T0, usd, "aprobada", False),
+        ("T2", "A", 1, T0, usd, "aprobada", False), ("T2", "A", 9, T0, usd, "aprobada", False),
+        ("T3", "A", 9, T0, usd, "aprobada", False), ("T4", "C", 1, None, usd + 1, None, False)])
+    repaired = [("T1", "A", 1, T0, usd, "aprobada", False), ("T4", "C", 1, None, usd + 1, None, True)]
+    assert_same_rows(rows(repair.repair_star(spark, scratch)), repaired)
+    aside = history_jobs.read_history(spark, scratch, repair.SET_ASIDE).select("txn_id", "merchant_id", "reason")
+    assert sorted(rows(aside)) == [("T2", 1, "conflicting rows"), ("T2", 9, "conflicting rows, unknown merchant"),
+                                   ("T3", 9, "unknown merchant")]
+    assert sorted(rows(history_jobs.read_history(spark, scratch, "dim_customer"))) == [("A",), ("B",), ("C",)]
+    assert_same_rows(rows(repair.repair_star(spark, scratch)), repaired)
+
+
+def test_nightly_load_again_changes_nothing(spark, scratch, tmp_path, monkeypatch):
+    header = ",".join(S.CSV_COLUMNS)
+    # Made-up files: a good one with a row that lacks its id, and one with a bad amount.
+    lines = [("good.csv", header), ("good.csv", "T2,A,2026-06-02 08:00:00,90.00,virtual,aprobada"),
+             ("good.csv", ",A,2026-06-02 09:00:00,1.00,nacional,aprobada"),
+             ("bad.csv", header), ("bad.csv", "T3,A,2026-06-02 10:00:00,abc,nacional,aprobada")]
+    feed = spark.createDataFrame([(f, 1 + i % 3, line) for i, (f, line) in enumerate(lines)],
+                                 "file_name string, line_no long, line string")
+    _stored_star(spark, scratch, [("T1", "A", 1, T0, Decimal(10), "aprobada", False)])
+
+    def stored():
+        return {n: sorted(rows(history_jobs.read_history(spark, scratch, n)), key=str) for n in sinks.STAR_TABLES}
+
+    before = stored()
+    with monkeypatch.context() as stopping:
+        stopping.setattr(nightly, "assert_valid_star", lambda star: daily.stop_after("x")("x"))
+        with pytest.raises(daily.JobStopped):
+            nightly.load_night(spark, feed, scratch, str(tmp_path / "stopped"))
+    assert stored() == before
+
+    report = rows(nightly.load_night(spark, feed, scratch, str(tmp_path / "first")))
+    assert [(r[0], r[5]) for r in report] == [("T2", 9)]
+    after = stored()
+    assert after["dim_merchant"] == [("internacional", 1), ("virtual", 2)]
+    assert [r[0] for r in rows(sinks.read_stored(spark, str(tmp_path / "first"), "quarantine"))] == ["bad.csv"]
+    assert sinks.read_stored(spark, str(tmp_path / "first"), "without_id").count() == 1
+    assert rows(nightly.load_night(spark, feed, scratch, str(tmp_path / "second"))) == report
+    assert stored() == after
