@@ -9,15 +9,15 @@ two tiers:
   a heap yields the adjacent pair with the lowest rank, leftmost first.
 
 The vocabulary (tens of thousands of tokens, whatever the corpus) is broadcast.
-Each Python worker keeps the ids of recent pre-tokens, up to ``REMEMBERED``.
+Each Python worker keeps the ids of recent pre-tokens.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-#: Pre-tokens whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 100_000
+#: Pre-tokens whose ids a worker remembers, and as many that it has not used lately.
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -91,70 +91,82 @@ class PerfectHash:
 
 
 class _Ids(dict):
-    """Ids by pre-token; a missing one is encoded when first asked for."""
+    """Ids by pre-token, as packed 32-bit numbers; a missing one is encoded when first asked for."""
 
     def __init__(self, vocabulary: PerfectHash):
         super().__init__()
         self.whole = vocabulary
         self.ranks = dict(zip(vocabulary.keys, vocabulary.values))
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        found = self.whole.get(data)
-        ids = self.merged(data) if found is None else (found,)
+        self.tokens = [b""] * vocabulary.size
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            found = self.whole.get(data)
+            ids = array("i", self.merged(data) if found is None else (found,)).tobytes()
         if len(self) >= REMEMBERED:
+            # Pre-tokens that are still in use come back from here.
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
-    def merged(self, data: bytes) -> tuple[int, ...]:
-        """Merge the lowest-ranked adjacent pair until none is a token."""
+    def merged(self, data: bytes) -> list[int]:
+        """Merge the lowest-ranked adjacent pair, leftmost first, until none is a token."""
         n, rank = len(data), self.ranks.get
+        place = n.bit_length()
+        mask = (1 << place) - 1
         after = list(range(1, n + 2))   # start of the next part, by start of a part
         before = list(range(-1, n))     # start of the part before
-        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := rank(data[i:i + 2])) is not None]
-        heapify(pairs)
-        while pairs:
-            _, i, end = heappop(pairs)
-            middle = after[i]
-            # Stale if the left part was merged away, or either part has grown since.
-            if middle < 0 or middle >= n or after[middle] != end:
+        # Rank of each part joined with the next, -1 for none; the heap holds rank and start as one number.
+        pair = [rank(data[i:i + 2], -1) for i in range(n - 1)] + [-1]
+        heap = [r << place | i for i, r in enumerate(pair) if r >= 0]
+        heapify(heap)
+        while heap:
+            top = heappop(heap)
+            i = top & mask
+            if pair[i] != top >> place:  # one of the two parts has changed since
                 continue
-            after[i], after[middle] = end, -1
+            middle = after[i]
+            end = after[i] = after[middle]
+            pair[middle] = pair[i] = -1
             if end < n:
                 before[end] = i
-                if (r := rank(data[i:after[end]])) is not None:
-                    heappush(pairs, (r, i, after[end]))
+                pair[i] = r = rank(data[i:after[end]], -1)
+                if r >= 0:
+                    heappush(heap, r << place | i)
             if i:
                 left = before[i]
-                if (r := rank(data[left:end])) is not None:
-                    heappush(pairs, (r, left, end))
+                pair[left] = r = rank(data[left:end], -1)
+                if r >= 0:
+                    heappush(heap, r << place | left)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[data[i:after[i]]])
             i = after[i]
-        return tuple(ids)
+        return ids
 
 
 # The tables of the vocabulary that this worker used last, by its digest.
 _built: dict[str, _Ids] = {}
 
 
-def _encoded(texts: pa.Array, vocabulary: Broadcast, name: str,
-             pattern: str) -> Iterator[tuple[str, np.ndarray]]:
-    """Each text with its ids."""
+def _ids_of(vocabulary: Broadcast, name: str) -> _Ids:
     if name not in _built:
         _built.clear()
         _built[name] = _Ids(vocabulary.value)
-    ids, split = _built[name], regex.compile(pattern).findall
-    for text in texts:
-        value = text.as_py() or ""
-        yield value, np.fromiter(chain.from_iterable(map(ids.__getitem__, split(value))), np.int32)
+    return _built[name]
 
 
-def _arrays(rows: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.zeros(0, np.int32)]))
+def _arrays(rows: list[bytes]) -> pa.Array:
+    """Packed ids as an Arrow list column."""
+    ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+    flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+    return pa.ListArray.from_arrays(ends, flat)
 
 
 class ByteBpe:
@@ -165,43 +177,54 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, tokens: list[bytes], pattern: str):
-        self._tokens = spark.sparkContext.broadcast(tokens)
         self._vocabulary = spark.sparkContext.broadcast(PerfectHash(tokens))
         self._name = xxhash.xxh3_128_hexdigest(b"".join(b"%d:%b" % (len(t), t) for t in tokens))
         self._pattern = pattern
 
+    def _applied(self, result: str, built: Callable[[list[bytes], list[bytes], pa.Array], pa.Array],
+                 decode: bool) -> Callable[[Column], Column]:
+        """A column function of ``built(packed ids, decoded bytes, texts)``."""
+        vocabulary, name, pattern = self._vocabulary, self._name, self._pattern
+
+        def applied(texts: pa.Array) -> pa.Array:
+            known, split = _ids_of(vocabulary, name), regex.compile(pattern).findall
+            rows, decoded = [], []
+            for text in texts:
+                rows.append(b"".join(map(known.__getitem__, split(text.as_py() or ""))))
+                if decode:
+                    ids = np.frombuffer(rows[-1], np.int32).tolist()
+                    decoded.append(b"".join(map(known.tokens.__getitem__, ids)))
+            return built(rows, decoded, texts)
+
+        # Spark may otherwise encode anew for every column that uses the result.
+        return arrow_udf(applied, result).asNondeterministic()
+
     def encode(self, text: Column) -> Column:
         """Token ids of each text as an array; null and empty texts have none."""
-        vocabulary, name, pattern = self._vocabulary, self._name, self._pattern
+        return self._applied("array<int>", lambda rows, _, texts: _arrays(rows), False)(text)
 
-        @arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            return _arrays([ids for _, ids in _encoded(texts, vocabulary, name, pattern)])
+    def encode_and_decode(self, text: Column) -> Column:
+        """Struct of the ids and, as ``decoded``, the bytes that they stand for, in one pass over the texts."""
+        def built(rows: list[bytes], decoded: list[bytes], texts: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([_arrays(rows), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-        # Spark may otherwise encode anew for every column that uses the ids.
-        return encoded.asNondeterministic()(text)
+        return self._applied("struct<ids: array<int>, decoded: binary>", built, True)(text)
 
     def encode_and_verify(self, text: Column) -> Column:
-        """Struct of the ids and whether they decode to the text, in one pass over the texts."""
-        vocabulary, name, pattern, tokens = self._vocabulary, self._name, self._pattern, self._tokens
-
-        @arrow_udf("struct<ids: array<int>, decodes: boolean>")
-        def verified(texts: pa.Array) -> pa.Array:
-            token, rows, same = tokens.value.__getitem__, [], []
-            for value, ids in _encoded(texts, vocabulary, name, pattern):
-                rows.append(ids)
-                same.append(b"".join(map(token, ids.tolist())) == value.encode())
+        """Struct of the ids and, as ``decodes``, whether they stand for exactly the text."""
+        def built(rows: list[bytes], decoded: list[bytes], texts: pa.Array) -> pa.Array:
+            same = [(text.as_py() or "").encode() == found for text, found in zip(texts, decoded)]
             return pa.StructArray.from_arrays([_arrays(rows), pa.array(same, pa.bool_())], ["ids", "decodes"])
 
-        return verified.asNondeterministic()(text)
+        return self._applied("struct<ids: array<int>, decodes: boolean>", built, True)(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that each array of token ids stands for; null gives no bytes."""
-        tokens = self._tokens
+        vocabulary, name = self._vocabulary, self._name
 
         @arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            token = tokens.value.__getitem__
+            token = _ids_of(vocabulary, name).tokens.__getitem__
             flat = pc.list_flatten(rows).to_numpy(zero_copy_only=False)
             ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
             # One text's ids at a time: as Python numbers they take eight times the room.

@@ -37,13 +37,12 @@ def joined_sha256(values: Column, separator: str) -> Column:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: token count, digest of the ids and of the decoded bytes."""
-    bpe = tokenizer(spark)
-    encoded = read_table(spark, folder, "documents").select(
-        "doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        joined_sha256(F.col("ids"), ",").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    found = read_table(spark, folder, "documents").select(
+        "doc_id", tokenizer(spark).encode_and_decode(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        joined_sha256(F.col("found.ids"), ",").alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

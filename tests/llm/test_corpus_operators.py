@@ -119,7 +119,8 @@ def test_mixture_meets_targets(docs, rows, none):
     assert mixing.mixture(none).count() == 0
 
 
-def test_byte_level_bpe_equals_public_encoder(spark):
+def test_byte_level_bpe_equals_public_encoder(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
     tokens = byte_bpe.read_ranks(path)
     public = tiktoken.Encoding("public", pat_str=queries.PRE_TOKENS, special_tokens={},
@@ -132,6 +133,12 @@ def test_byte_level_bpe_equals_public_encoder(spark):
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == public.encode_ordinary(text)
         assert bytes(row["back"]) == text.encode()
+    both = df.select("doc_id", bpe.encode_and_decode(F.col("text")).alias("b"), bpe.encode_and_verify(F.col("text")).alias("v"))
+    for row in both.collect():
+        text = texts[row["doc_id"]] or ""
+        assert row["b"]["ids"] == row["v"]["ids"] == public.encode_ordinary(text)
+        assert bytes(row["b"]["decoded"]) == text.encode() and row["v"]["decodes"]
+    assert df.limit(0).select(bpe.encode(F.col("text"))).count() == 0
 
 
 def test_perfect_hash_finds_exactly_its_keys():
