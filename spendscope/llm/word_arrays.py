@@ -1,10 +1,9 @@
 """Words of many texts at once, as numpy arrays over one Arrow text column.
 
 A word is a run of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return. Hashing works on the whole byte buffer: a running sum
-of byte values times powers of a constant gives the hash of any stretch as the
-difference of two sums, and the same again over word hashes gives the hash of
-any number of consecutive words. No Python code runs per word.
+feed and carriage return. All words are hashed side by side, eight bytes of each at a
+time. A running sum of word hashes times powers of a constant gives the hash of any
+number of consecutive words as the difference of two sums. No Python code runs per word.
 """
 
 from __future__ import annotations
@@ -33,9 +32,8 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64), 1)
-_LOWERED = _BYTE_VALUES.copy()
-_LOWERED[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
+_LOWERED = np.arange(256, dtype=np.uint8)
+_LOWERED[ord("A"):ord("Z") + 1] += 32
 
 _powers = {_FACTOR: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
@@ -58,24 +56,51 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """Hash of each stretch ``starts`` to ``ends`` of the bytes.
+
+    Each step scrambles all bits before the next eight bytes come in, so no pattern in
+    the bytes cancels out.
+    """
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data
+    eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))  # the eight bytes from each byte on
+    left = ends - starts
+    out = mixed(left.astype(np.uint64), seed)
+    todo, at = np.arange(len(starts)), starts
+    while len(todo):
+        unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
+        out[todo] = mixed(out[todo] ^ (eight[at] << unused), seed + 1)
+        more = left > 8
+        todo, at, left = todo[more], at[more] + 8, left[more] - 8
+    return out
+
+
 @dataclass
 class Words:
     """Words of some texts. Text ``d`` has the words ``first[d]`` to ``first[d + 1]``."""
 
-    hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
     data: np.ndarray
 
     def runs(self, n: int, seed: int = 0) -> np.ndarray:
-        """Hash of the ``n`` words from each word on; runs that leave their text count for nothing."""
-        if len(self.hashes) < n:
+        """Hash of the ``n`` words from each word on; runs that leave their text count for nothing.
+
+        Hashes of different seeds are independent of each other.
+        """
+        if len(self.starts) < n:
             return np.zeros(0, np.uint64)
-        sums = _sums(mixed(self.hashes, seed))
+        if seed not in self._hashes:
+            self._hashes[seed] = _sums(_hashed(self.data, self.starts, self.ends, 1000 * seed))
+        sums = self._hashes[seed]
         at = len(sums) - n
         return mixed((sums[n:] - sums[:at]) * _power(_INVERSE, at), seed + n)
 
+    def __post_init__(self):
+        self._hashes: dict[int, np.ndarray] = {}
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive pieces of a text column, as (first row, texts); null becomes empty."""
@@ -106,6 +131,4 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     edge[at] = True
     edge[:-1] |= ~inside
     ends = np.flatnonzero(inside & edge[1:]) + 1
-    sums = _sums((_LOWERED if lower else _BYTE_VALUES)[data])
-    hashes = mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, at), data)
+    return Words(starts, ends, np.searchsorted(starts, at), _LOWERED[data] if lower else data)
