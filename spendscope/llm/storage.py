@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.session import scratch_path
 
@@ -20,13 +21,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Text up to this size is broadcast.
+MAX_BROADCAST_BYTES = 32 << 20
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+    """``df`` marked for broadcast if it has few rows and little text, else unchanged.
 
-    For narrow tables of numbers only, where a row takes a few bytes. A larger
-    table is joined by a shuffle.
+    A larger table is joined by a shuffle.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    texts = [F.octet_length(F.col(f.name)) for f in df.schema if f.dataType == T.StringType()]
+    size = sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(0))
+    rows, used = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and used <= MAX_BROADCAST_BYTES else df
 
 
 def hash_sample(df: DataFrame, id_col: str, rows: int, of: int) -> DataFrame:
