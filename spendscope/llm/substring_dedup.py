@@ -1,14 +1,14 @@
 """Remove passages that repeat across documents, in two passes over the texts.
 
 A window is ``length`` consecutive words. The first pass estimates how many
-documents hold each window with a count-min sketch: every task counts its own
-documents, and the tasks' counters are added up. A window is counted under the
+documents hold each window with a count-min sketch, sized by the amount of text: every
+task counts its own documents, and the tasks' counters are added up. A window is counted under the
 smallest hash of the 8-word runs inside it, which neighbouring windows mostly
 share, so a text adds one count per twenty words or so. Equal windows always
 share it; the estimate can be too high, never too low.
 
 The second pass groups exactly those windows whose estimate is two documents or
-more, by a 96-bit hash of their words, and finds the smallest document that
+more, by 96 bits of two independent hashes of their words, and finds the smallest document that
 holds each. No repeated window is lost, whatever the size of the sketch: a
 fuller sketch only lets more windows through to the exact step.
 """
@@ -27,8 +27,10 @@ from pyspark.sql.functions import arrow_udf
 from spendscope.llm.storage import broadcast_if_small, stored
 from spendscope.llm.word_arrays import Words, mixed, text_slices, words_of
 
-#: Counters per row of the sketch; two rows, so 8 MB of bits are broadcast.
-WIDTH = 1 << 25
+#: Counters per row of the sketch: one for so many bytes of text, and at most so many. The
+#: bits of both rows are broadcast, 128 MB at most.
+BYTES_PER_COUNTER = 32
+MOST_COUNTERS = 1 << 29
 _INNER = 8
 _BLOCK_BITS = 16
 
@@ -52,15 +54,20 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, text[starts], _smallest(words.runs(inner), length - inner + 1)[starts]
 
 
-def _cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    width = np.uint64(WIDTH - 1)
-    return (keys & width).astype(np.int64), (mixed(keys, 3) & width).astype(np.int64) + WIDTH
+def _cells(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counter of each key in both rows of the sketch; ``width`` is a power of two."""
+    mask = np.uint64(width - 1)
+    return (keys & mask).astype(np.int64), (mixed(keys, 3) & mask).astype(np.int64) + width
 
 
-def _repeated_cells(docs: DataFrame, length: int) -> np.ndarray:
+def _width(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_COUNTERS, 1 << max(_BLOCK_BITS, (size // BYTES_PER_COUNTER).bit_length()))
+
+
+def _repeated_cells(docs: DataFrame, length: int, width: int) -> np.ndarray:
     """The merged sketch as bits: set where a counter says two documents or more."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2 * WIDTH, np.uint8)
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
                 _, text, keys = _windows(words_of(texts), length)
@@ -68,15 +75,9 @@ def _repeated_cells(docs: DataFrame, length: int) -> np.ndarray:
                 keys, text = keys[order], text[order]
                 first = np.ones(len(keys), bool)
                 first[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-                for cells in _cells(keys[first]):
-                    cells, more = np.unique(cells, return_counts=True)
-                    # Two is as good as more: all that matters is whether a window repeats.
-                    counters[cells] = np.minimum(counters[cells] + more, 2)
-        found = np.flatnonzero(counters)
-        for i in range(0, len(found), 1 << 20):
-            part = found[i:i + (1 << 20)]
-            yield pa.record_batch({"cell": part.astype(np.int32),
-                                   "documents": counters[part].astype(np.int32)})
+                # Only counters in use are sent; those of all slices are added up before the shuffle.
+                cells, documents = np.unique(np.concatenate(_cells(keys[first], width)), return_counts=True)
+                yield pa.record_batch({"cell": cells, "documents": documents.astype(np.int64)})
 
     def packed(group: pa.Table) -> pa.Table:
         bits = np.zeros(1 << _BLOCK_BITS, bool)
@@ -84,13 +85,13 @@ def _repeated_cells(docs: DataFrame, length: int) -> np.ndarray:
         return pa.table({"block": group["block"][:1],
                          "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    blocks = (docs.select("text").mapInArrow(counted, "cell int, documents int")
+    blocks = (docs.select("text").mapInArrow(counted, "cell long, documents long")
               .groupBy("cell").agg(F.sum("documents").alias("documents")).where("documents > 1")
               .select(F.shiftright("cell", _BLOCK_BITS).alias("block"), "cell")
-              .groupBy("block").applyInArrow(packed, "block int, bits binary").toArrow())
-    sketch = np.zeros((2 * WIDTH >> _BLOCK_BITS, 1 << _BLOCK_BITS - 3), np.uint8)
-    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
-        sketch[block] = np.frombuffer(bits, np.uint8)
+              .groupBy("block").applyInArrow(packed, "block long, bits binary").toArrow())
+    sketch = np.zeros((2 * width >> _BLOCK_BITS, 1 << _BLOCK_BITS - 3), np.uint8)
+    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"]):
+        sketch[block] = np.frombuffer(bits.as_buffer(), np.uint8)
     return sketch.reshape(-1)
 
 
@@ -99,7 +100,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs`` has (doc_id, text); ``at`` is the number of the window's first word.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, length))
+    width = _width(docs)
+    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, length, width))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sketch.value
@@ -109,7 +111,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 words = words_of(texts)
                 starts, text, keys = _windows(words, length)
                 held = np.ones(len(keys), bool)
-                for cells in _cells(keys):
+                for cells in _cells(keys, width):
                     held &= (bits[cells >> 3] >> (7 - (cells & 7)) & 1).astype(bool)
                 starts, text = starts[held], text[held]
                 yield pa.record_batch({
