@@ -40,6 +40,12 @@ _SPREAD = 5.0
 BLOCK = 500
 #: Retained values by which texts of a block are compared before their full sets are fetched.
 SHORT = 64
+#: Texts whose retained values are counted together to find the common ones.
+COUNTED = 4096
+#: A value that one in so many texts retains is common. With sketches of 256 values there
+#: are at most 256 times as many common values, whatever the number of texts.
+COMMON = 64
+_SALTS = 256
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -62,8 +68,32 @@ def _listed(kept: int, full: int, percent: int, size: int) -> int:
     return kept - int(share * kept - _SPREAD * spread) + 1
 
 
-def _rare_values(docs: DataFrame, words: int, percent: int, size: int) -> DataFrame:
-    """Inverted lists (value, doc_id) of the rarest retained values that at least two texts hold."""
+def _often_retained(sketches: list[np.ndarray]) -> list[dict[str, int]]:
+    """Values that one in ``COMMON`` of some texts retains, and how many of them do."""
+    values, texts = np.unique(np.concatenate(sketches), return_counts=True)
+    often = (texts > 1) & (COMMON * texts >= len(sketches))
+    return [{"value": v, "texts": n} for v, n in zip(values[often].view(np.int64).tolist(), texts[often].tolist())]
+
+
+def _common_values(known: DataFrame) -> DataFrame:
+    """(value, common) for every value that one in ``COMMON`` texts or more surely retains.
+
+    ``known`` holds the counts of :func:`_often_retained` for all texts, part by part. A
+    value that twice as many texts retain reaches the limit even without the parts that
+    did not report it.
+    """
+    texts = known.where("n_shingles is not null").count()
+    return (known.select(F.explode("often").alias("part")).groupBy("part.value")
+            .agg(F.sum("part.texts").alias("texts")).where(F.col("texts") * COMMON >= texts)
+            .select("value", F.lit(True).alias("common")))
+
+
+def _rare_values(docs: DataFrame, common: DataFrame, words: int, percent: int, size: int) -> DataFrame:
+    """Inverted lists (value, doc_id) of the rarest retained values that at least two texts hold.
+
+    Common values come last in every text, in the order of their hashes, so nobody has
+    to count them, and their rows are spread over many tasks.
+    """
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
@@ -82,8 +112,12 @@ def _rare_values(docs: DataFrame, words: int, percent: int, size: int) -> DataFr
                 "sketch": pa.ListArray.from_arrays(ends, np.concatenate([*sketches, np.zeros(0, np.int64)]))})
 
     values = (docs.mapInArrow(sketched, "doc_id long, spare int, sketch array<long>")
-              .select("doc_id", "spare", F.explode("sketch").alias("value")))
-    shared = (values.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("value")))
+              .select("doc_id", "spare", F.explode("sketch").alias("value"))
+              .join(F.broadcast(common), "value", "left")
+              .withColumn("salt", F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))).otherwise(0)))
+    held = F.count(F.lit(1)).over(Window.partitionBy("value", "salt"))
+    shared = (values.withColumn("texts", held)
+              .withColumn("texts", F.when(F.col("common"), F.lit((1 << 63) - 1)).otherwise(F.col("texts")))
               .where("texts > 1"))
     # The order, by frequency and then value, is the same in every text. Values
     # that a text holds alone come first and fill places without making a list;
@@ -178,16 +212,19 @@ def _forest(group: pa.Table, percent: int) -> pa.Table:
                      "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _links_within_lists(lists: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of texts that share a list and are not connected yet, on their full sets."""
+def _links_within_lists(lists: DataFrame, first: DataFrame, links: DataFrame, sets: DataFrame,
+                        percent: int) -> DataFrame:
+    """Links of texts that share a list and are not connected yet, on their full sets.
+
+    ``first`` names the smallest text ``a`` of each list.
+    """
     parts = connected_components(links)
     # Similar sets have similar sizes: the larger is at most one band above the smaller.
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent)) + 1e-9)
     placed = (lists.join(parts.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
               .join(sets.select("doc_id", band.alias("band")).distinct(), "doc_id")
-              .withColumn("smallest", F.min("doc_id").over(Window.partitionBy("value")))
               # The smallest text has been compared with all others, so it needs no second look.
-              .where("doc_id > smallest")
+              .join(first, "value").where("a < doc_id")
               .select("value", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "doc_id",
                       F.coalesce("component", "doc_id").alias("component")))
     open_lists = (placed.groupBy("value", "band")
@@ -227,19 +264,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
+    often = pa.list_(pa.struct([("value", pa.int64()), ("texts", pa.int64())]))
+
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-                     for s in shingle_sets(batch.column(1), words)]
-            yield pa.record_batch({"doc_id": batch.column(0),
-                                   "n_shingles": pa.array([n for n, _ in found], pa.int64()),
-                                   "same": pa.array([k for _, k in found], pa.binary())})
+        """One row per text; rows without ``n_shingles`` carry counts of retained values."""
+        def result(ids: pa.Array, sizes: list, same: list, counts: list) -> pa.RecordBatch:
+            return pa.record_batch({"doc_id": ids, "n_shingles": pa.array(sizes, pa.int64()),
+                                    "same": pa.array(same, pa.binary()), "often": pa.array(counts, often)})
 
-    known = stored(rows.mapInArrow(measured, "doc_id long, n_shingles long, same binary"), "near-sets")
+        nobody, sketches = pa.nulls(1, pa.int64()), []
+        for batch in batches:
+            sizes, same = [], []
+            for found in shingle_sets(batch.column(1), words):
+                sizes.append(len(found))
+                same.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+                sketches.append(found[:size].copy())
+                if len(sketches) == COUNTED:
+                    yield result(nobody, [None], [None], [_often_retained(sketches)])
+                    sketches = []
+            yield result(batch.column(0), sizes, same, [None] * len(sizes))
+        if sketches:
+            yield result(nobody, [None], [None], [_often_retained(sketches)])
+
+    measures = stored(rows.mapInArrow(
+        measured, "doc_id long, n_shingles long, same binary, often array<struct<value: long, texts: long>>"),
+        "near-sets")
+    known = measures.where("n_shingles is not null").drop("often")
     named = rows.where(F.col("doc_id").isNotNull())
-    lists = stored(_rare_values(named, words, percent, size), "near-lists")
+    common = stored(_common_values(measures), "near-common")
+    lists = stored(_rare_values(named, common, words, percent, size), "near-lists")
 
-    first = lists.groupBy("value").agg(F.min("doc_id").alias("a"))
+    first = stored(lists.groupBy("value").agg(F.min("doc_id").alias("a")), "near-first")
     pairs = stored(lists.join(first, "value").where("a < doc_id")
                    .select("a", F.col("doc_id").alias("b")).distinct(), "near-pairs")
 
@@ -256,7 +311,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("same").agg(F.min("doc_id").alias("a")))
     copies = (known.join(equal, "same").where("a < doc_id").select("a", F.col("doc_id").alias("b")))
     links = stored(_confirmed(pairs, sets, percent, size).union(copies), "near-links")
-    more = _links_within_lists(lists, links, sets, percent)
+    more = _links_within_lists(lists, first, links, sets, percent)
     parts = connected_components(links.union(more))
     component = F.coalesce("component", "doc_id")
     return (known.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")

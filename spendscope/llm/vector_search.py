@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Vectors per shard, and queries that a shard's tree serves in one task.
 SHARD_ROWS = 20_000
-QUERY_BLOCK = 4_096
+QUERY_BLOCK = 20_000
 _LEAF = 128
 
 _RESULT = "query_id long, vec_id long, score long"
