@@ -31,6 +31,10 @@ from spendscope.llm.word_arrays import Words, mixed, text_slices, words_of
 #: bits of both rows are broadcast, 128 MB at most.
 BYTES_PER_COUNTER = 32
 MOST_COUNTERS = 1 << 29
+#: Windows that hold one in so many of all repeated places have their rows spread over
+#: ``SALTS`` tasks. There are never more such windows than this number.
+SPREAD_SHARE = 10_000
+SALTS = 64
 _INNER = 8
 _BLOCK_BITS = 16
 
@@ -121,11 +125,20 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     "at": (starts - words.first[text]).astype(np.int32)})
 
     found = docs.mapInArrow(candidates, "low long, high int, doc_id long, at int")
-    firsts = (found.groupBy("low", "high")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last"))
-    return (found.join(firsts, ["low", "high"]).where(F.col("doc_id") > F.col("first"))
-            .select("doc_id", "at"))
+    firsts = stored(found.groupBy("low", "high")
+                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                         F.count(F.lit(1)).alias("places"))
+                    .where("first < last").drop("last"), "first-windows")
+    places = firsts.agg(F.sum("places")).first()[0] or 0
+    # A passage that a third of all documents share must not fill one task.
+    common = F.col("places") * SPREAD_SHARE >= places
+    spread = F.broadcast(firsts.where(common).select("low", "high", F.lit(True).alias("common")))
+    salted = (found.join(spread, ["low", "high"], "left")
+              .withColumn("salt", F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+                          .otherwise(0).cast("int")))
+    salts = F.when(common, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return (salted.join(firsts.withColumn("salt", F.explode(salts)), ["low", "high", "salt"])
+            .where(F.col("doc_id") > F.col("first")).select("doc_id", "at"))
 
 
 def _kept(text: Column, at: Column, length: int) -> Column:
