@@ -1,6 +1,6 @@
 """Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
 
-A text is the set of its hashed 7-grams. Each n-gram's value is the logarithm
+A text is the set of its hashed 6-grams. Each n-gram's value is the logarithm
 of how much more often it occurs in toxic than in other texts, counted over
 every labelled row; a logistic regression on these values then decides how far
 each n-gram is to be trusted. It is fitted on a sample of at most about
@@ -23,7 +23,7 @@ from spendscope.llm import linear_model
 from spendscope.llm.char_grams import gram_rows
 from spendscope.llm.storage import hash_sample
 
-SIZES = (7,)
+SIZES = (6,)
 BUCKETS = 1 << 20
 
 
@@ -102,7 +102,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                 rows.append((at, ratios.value[at]))
             labels += batch.column(1).to_pylist()
         weights, bias = linear_model.fit(rows, np.array(labels, np.int64), BUCKETS, 2,
-                                         rate=0.5, l1=1.0, l2=0.1, epochs=5)
+                                         rate=0.5, l1=3.0, l2=0.1, epochs=5)
         both = (weights[:, 1] - weights[:, 0]) * ratios.value
         at = np.flatnonzero(both)
         yield pa.record_batch({"gram": pa.array([at.astype(np.int32).tobytes()], pa.binary()),
