@@ -6,7 +6,8 @@ follow-the-regularised-leader, scores the languages, and a temperature fitted on
 rows that the training did not see turns scores into probabilities.
 
 Document frequencies come from every labelled row. The regression is fitted on
-a sample of at most about ``sample`` of them, in one task.
+a sample of at most about ``sample`` of them, in one task. The languages share the
+sample evenly, so a rare language is learned from all its rows.
 """
 
 from __future__ import annotations
@@ -48,6 +49,16 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"gram": at.astype(np.int32), "texts": seen[at]})
 
 
+def _sample_shares(counts: dict[str, int], sample: int) -> dict[str, float]:
+    """Share of each label's rows to take; what a small label leaves over goes to the larger ones."""
+    shares, left = {}, float(sample)
+    for done, label in enumerate(sorted(counts, key=counts.get)):
+        taken = min(counts[label], left / (len(counts) - done))
+        shares[label] = taken / counts[label]
+        left -= taken
+    return shares
+
+
 class LanguageModel:
     """Fitted model; :meth:`predict` is a column expression, so it runs inside any query."""
 
@@ -92,7 +103,10 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = known.count()
+    counts = {r[0]: r[1] for r in known.groupBy(label_col).count().toLocalIterator()}
+    if not counts:
+        return LanguageModel(spark, [], np.zeros(BUCKETS), np.zeros((BUCKETS, 1)), np.zeros(1))
+    rows = sum(counts.values())
     frequencies = (known.select(text_col).mapInArrow(_document_frequencies, "gram int, texts long")
                    .groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow())
     idf = np.full(BUCKETS, np.log(1.0 + rows) + 1)
@@ -116,11 +130,10 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
             "weights": pa.array([(weights / t).astype(np.float32).tobytes()], pa.binary()),
             "bias": pa.array([(bias / t).tobytes()], pa.binary())})
 
-    chosen = hash_sample(known, id_col, sample, rows)
+    shares = F.create_map(*[F.lit(x) for pair in _sample_shares(counts, sample).items() for x in pair])
+    chosen = hash_sample(known, id_col, F.element_at(shares, F.col(label_col)))
     model = (chosen.select(text_col, label_col).repartition(1)
              .mapInArrow(fitted, "languages array<string>, weights binary, bias binary").first())
-    if not rows or model is None or not model["languages"]:
-        return LanguageModel(spark, [], idf, np.zeros((BUCKETS, 1)), np.zeros(1))
     names = list(model["languages"])
     return LanguageModel(spark, names, idf,
                          np.frombuffer(model["weights"], np.float32).reshape(BUCKETS, len(names)),

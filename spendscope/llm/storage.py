@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows and used <= MAX_BROADCAST_BYTES else df
 
 
-def hash_sample(df: DataFrame, id_col: str, rows: int, of: int) -> DataFrame:
-    """About ``rows`` of ``df``'s ``of`` rows (all, if it has no more), the same ones each time."""
-    return df.where(F.pmod(F.xxhash64(F.lit(1), F.col(id_col)), F.lit(1 << 40))
-                    < F.lit(int((1 << 40) * min(1.0, rows / max(of, 1)))))
+def hash_sample(df: DataFrame, id_col: str, share: float | Column) -> DataFrame:
+    """About this share of ``df``'s rows (all from 1 on), the same ones each time."""
+    place = F.pmod(F.xxhash64(F.lit(1), F.col(id_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return df.where(place < share)

@@ -109,7 +109,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                                "weight": pa.array([both[at].astype(np.float32).tobytes()], pa.binary()),
                                "bias": pa.array([float(bias[1] - bias[0])])})
 
-    chosen = hash_sample(known, id_col, sample, total)
+    chosen = hash_sample(known, id_col, sample / total)
     model = (chosen.select(text_col, F.col(label_col).cast("int")).repartition(1)
              .mapInArrow(fitted, "gram binary, weight binary, bias double").first())
     weights = np.zeros(BUCKETS, np.float32)

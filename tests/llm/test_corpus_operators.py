@@ -218,6 +218,15 @@ def test_language_model_on_held_out_texts(spark, none):
     assert none.select(language_id.train(none).predict(F.col("text"))).count() == 0
 
 
+def test_rare_language_is_learned_from_a_small_sample(spark):
+    rows = [(i, "fghij fghij" if i % 100 == 0 else "abcde abcde", "yy" if i % 100 == 0 else "xx")
+            for i in range(2_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(df, sample=60)
+    found = df.select("lang", model.predict(F.col("text"))["language"].alias("p")).distinct().collect()
+    assert sorted(map(tuple, found)) == [("xx", "xx"), ("yy", "yy")]
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     rnd = random.Random(4)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
