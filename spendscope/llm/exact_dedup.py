@@ -11,19 +11,15 @@ well as its digest:
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z, and no other letter, in lower case."""
-    @arrow_udf("string")
-    def lowered(values: pa.Array) -> pa.Array:
-        return pc.ascii_lower(values)
-    return lowered(text)
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
