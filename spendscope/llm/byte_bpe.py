@@ -162,13 +162,6 @@ def _ids_of(vocabulary: Broadcast, name: str) -> _Ids:
     return _built[name]
 
 
-def _arrays(rows: list[bytes]) -> pa.Array:
-    """Packed ids as an Arrow list column."""
-    ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-    flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
-    return pa.ListArray.from_arrays(ends, flat)
-
-
 class ByteBpe:
     """Encoder and decoder for text columns.
 
@@ -181,42 +174,45 @@ class ByteBpe:
         self._name = xxhash.xxh3_128_hexdigest(b"".join(b"%d:%b" % (len(t), t) for t in tokens))
         self._pattern = pattern
 
-    def _applied(self, result: str, built: Callable[[list[bytes], list[bytes], pa.Array], pa.Array],
-                 decode: bool) -> Callable[[Column], Column]:
-        """A column function of ``built(packed ids, decoded bytes, texts)``."""
-        vocabulary, name, pattern = self._vocabulary, self._name, self._pattern
+    def _applied(self, checked: Callable[[str, bytes], object] | None = None, name: str = "",
+                 kind: pa.DataType | None = None) -> Callable[[pa.Array], pa.Array]:
+        """Function from texts to ids, beside ``checked(text, decoded bytes)`` if given."""
+        vocabulary, digest, pattern = self._vocabulary, self._name, self._pattern
 
         def applied(texts: pa.Array) -> pa.Array:
-            known, split = _ids_of(vocabulary, name), regex.compile(pattern).findall
-            rows, decoded = [], []
-            for text in texts:
-                rows.append(b"".join(map(known.__getitem__, split(text.as_py() or ""))))
-                if decode:
-                    ids = np.frombuffer(rows[-1], np.int32).tolist()
-                    decoded.append(b"".join(map(known.tokens.__getitem__, ids)))
-            return built(rows, decoded, texts)
-
-        # Spark may otherwise encode anew for every column that uses the result.
-        return arrow_udf(applied, result).asNondeterministic()
+            known, split = _ids_of(vocabulary, digest), regex.compile(pattern).findall
+            # One growing buffer for all ids, and no text's decoded bytes longer than needed.
+            packed, ends, beside = bytearray(), [0], []
+            for value in texts:
+                text = value.as_py() or ""
+                row = b"".join(map(known.__getitem__, split(text)))
+                packed += row
+                ends.append(len(packed) // 4)
+                if checked:
+                    ids = np.frombuffer(row, np.int32).tolist()
+                    beside.append(checked(text, b"".join(map(known.tokens.__getitem__, ids))))
+            flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
+            rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            return pa.StructArray.from_arrays([rows, pa.array(beside, kind)], ["ids", name]) if checked else rows
+
+        return applied
+
+    # Results are marked as not deterministic: Spark may otherwise encode anew for every
+    # column that uses them.
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text as an array; null and empty texts have none."""
-        return self._applied("array<int>", lambda rows, _, texts: _arrays(rows), False)(text)
+        return arrow_udf(self._applied(), "array<int>").asNondeterministic()(text)
 
     def encode_and_decode(self, text: Column) -> Column:
         """Struct of the ids and, as ``decoded``, the bytes that they stand for, in one pass over the texts."""
-        def built(rows: list[bytes], decoded: list[bytes], texts: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays([_arrays(rows), pa.array(decoded, pa.binary())], ["ids", "decoded"])
-
-        return self._applied("struct<ids: array<int>, decoded: binary>", built, True)(text)
+        applied = self._applied(lambda _, decoded: decoded, "decoded", pa.binary())
+        return arrow_udf(applied, "struct<ids: array<int>, decoded: binary>").asNondeterministic()(text)
 
     def encode_and_verify(self, text: Column) -> Column:
         """Struct of the ids and, as ``decodes``, whether they stand for exactly the text."""
-        def built(rows: list[bytes], decoded: list[bytes], texts: pa.Array) -> pa.Array:
-            same = [(text.as_py() or "").encode() == found for text, found in zip(texts, decoded)]
-            return pa.StructArray.from_arrays([_arrays(rows), pa.array(same, pa.bool_())], ["ids", "decodes"])
-
-        return self._applied("struct<ids: array<int>, decodes: boolean>", built, True)(text)
+        applied = self._applied(lambda text, decoded: text.encode() == decoded, "decodes", pa.bool_())
+        return arrow_udf(applied, "struct<ids: array<int>, decodes: boolean>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that each array of token ids stands for; null gives no bytes."""
