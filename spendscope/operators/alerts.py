@@ -21,6 +21,9 @@ SAME_CHARGE = ("customer_id", "merchant_type", "amount_usd")
 SIGNALS = ("unusual_amounts", "spikes", "double_charges", "after_rejections")
 
 
+_DAY = 86_400
+
+
 def _within(ts: Column, later: Column, minutes: int) -> Column:
     return later <= ts + F.expr(f"INTERVAL {int(minutes)} MINUTES")
 
@@ -40,10 +43,11 @@ def suspected_double_charges(clean: DataFrame, minutes: int = 10, segments: Segm
 
 
 def _in_cells(rows: DataFrame, reach: int, segments: Segments) -> DataFrame:
-    """``rows`` by time ``cell``; a cell also gets, not its ``own``, the rows up to ``reach`` seconds before it."""
-    if segments.seconds is None:
-        return rows.withColumn("cell", F.lit(0)).withColumn("own", F.lit(True))
-    width = max(segments.seconds, reach)
+    """``rows`` by time ``cell``; a cell also gets, not its ``own``, the rows up to ``reach`` seconds before it.
+
+    A cell is a day at most. Longer ones would save few copies and gather more rows of a busy customer.
+    """
+    width = max(min(segments.seconds or _DAY, _DAY), reach)
     second = wall_seconds(F.col("txn_ts"))
     cell = F.floor(second / width)
     return (rows.withColumn("cell", F.explode(F.sequence(cell, F.floor((second + reach) / width))))
@@ -59,22 +63,21 @@ def approvals_after_rejections(clean: DataFrame, minutes: int = 60, attempts: in
     """
     rows = _in_cells(clean.where(F.col("txn_ts").isNotNull())
                      .select("txn_id", "customer_id", "txn_ts", "amount_usd", "status"), minutes * 60, segments)
+    # From the latest row back: each rejected row belongs to the row that ended its sequence.
+    back = (Window.partitionBy("customer_id", "cell").orderBy(F.desc("txn_ts"), F.desc("txn_id"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rejected = F.col("status").eqNullSafe(S.REJECTED)
-    before = (Window.partitionBy("customer_id", "cell").orderBy("txn_ts", "txn_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    run = Window.partitionBy("customer_id", "cell", "run")
-    # A run is some rejected rows and the row that ends them.
-    runs = (rows.withColumn("rejected", rejected)
-            .withColumn("run", F.coalesce(F.count_if(~F.col("rejected")).over(before), F.lit(0)))
-            .withColumn("end_ts", F.max(F.when(~F.col("rejected"), F.col("txn_ts"))).over(run)))
-    attempt = F.col("rejected") & _within(F.col("txn_ts"), F.col("end_ts"), minutes)
-    end = F.max(F.when(~F.col("rejected"), F.struct("txn_id", "txn_ts", "amount_usd", "status", "own")))
-    return (runs.groupBy("customer_id", "cell", "run")
-            .agg(end.alias("end"), F.count_if(attempt).alias("rejected_attempts"),
-                 F.min(F.when(attempt, F.col("txn_ts"))).alias("first_attempt_ts"))
-            .where((F.col("end.status") == S.APPROVED) & F.col("end.own") & (F.col("rejected_attempts") >= attempts))
-            .select("end.txn_id", "customer_id", "end.txn_ts", "end.amount_usd", "rejected_attempts",
-                    "first_attempt_ts"))
+    ends = F.when(~rejected, F.struct("txn_id", "txn_ts", "amount_usd", "status", "own"))
+    tries = (rows.select("*", F.last(ends, ignorenulls=True).over(back).alias("end"),
+                         F.count_if(~rejected).over(back).alias("run"))
+             .where(rejected & (F.col("end.status") == S.APPROVED) & F.col("end.own")
+                    & _within(F.col("txn_ts"), F.col("end.txn_ts"), minutes)))
+    return (tries.select("customer_id", "cell", "run", F.col("txn_ts").alias("attempt_ts"),
+                         "end.txn_id", "end.txn_ts", "end.amount_usd")
+            .groupBy("customer_id", "cell", "run", "txn_id", "txn_ts", "amount_usd")
+            .agg(F.count(F.lit(1)).alias("rejected_attempts"), F.min("attempt_ts").alias("first_attempt_ts"))
+            .where(F.col("rejected_attempts") >= attempts)
+            .select("txn_id", "customer_id", "txn_ts", "amount_usd", "rejected_attempts", "first_attempt_ts"))
 
 
 def review_alerts(flagged: DataFrame, segments: Segments = HOURLY) -> DataFrame:

@@ -171,3 +171,9 @@ def test_few_customers_have_few_segments(spark):
     assert sorted(found) == [("A", 1), ("B", 1), ("C", 2)]
     assert rows(segmentation.customer_segments(_feed(spark, same[:2])).select("segment")) == [(1,), (1,)]
     assert rows(segmentation.customer_segments(_feed(spark, []))) == []
+
+
+def test_attempts_of_a_busy_customer_are_cut_by_day(spark):
+    feed = _feed(spark, [_bought(f"T{i}", T0 + i * DAY) for i in range(5)])
+    cells = alerts._in_cells(feed, 3600, WHOLE_KEYS).where("own")
+    assert cells.select("cell").distinct().count() == 5
