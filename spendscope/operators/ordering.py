@@ -11,9 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope import schema as S
-from spendscope.session import cut_lineage
+from spendscope.session import checkpoint_dir
+
+# Stands for a missing number, which comes first.
+_BEFORE_ALL_NUMBERS = -2**63
 
 
 def _cols(cols) -> list[Column]:
@@ -51,7 +55,8 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str = "row_number",
     """
     ranged = (df.repartitionByRange(partitions, *_cols(order_by)) if partitions
               else df.repartitionByRange(*_cols(order_by)))
-    ordered = cut_lineage(ranged.sortWithinPartitions(*_cols(order_by)))
+    checkpoint_dir(df.sparkSession)
+    ordered = ranged.sortWithinPartitions(*_cols(order_by)).checkpoint()
     # monotonically_increasing_id() = partition index << 33 | position in partition.
     tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
                      .withColumn("_part", F.shiftright(F.col("_mid"), 33))
@@ -66,6 +71,21 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str = "row_number",
                   .drop("_mid", "_part", "_pos", "_offset"))
 
 
+def first_places(df: DataFrame, value: str, order_by: Sequence) -> DataFrame:
+    """Each distinct value of ``value`` with its first place in ``order_by`` order, as ``_first_seen``."""
+    *lead, last = order_by
+    if lead and isinstance(last, str) and isinstance(df.schema[last].dataType, (T.IntegerType, T.LongType)):
+        # The least number per value and leading columns is found by hashing. Text can
+        # only be compared in sorted rows, so few rows must be left for it.
+        names = [f"_order{i}" for i in range(len(lead) + 1)]
+        number = F.coalesce(F.col(last).cast("long"), F.lit(_BEFORE_ALL_NUMBERS))
+        df = (df.groupBy(value, *[c.alias(n) for c, n in zip(_cols(lead), names)])
+                .agg(F.min(number).alias(names[-1])))
+        order_by = names
+    return (df.groupBy(value)
+              .agg(F.min(F.struct(*_cols(order_by))).alias("_first_seen")))
+
+
 def first_appearance_ids(df: DataFrame, value: str, order_by: Sequence,
                          id_name: str, start: Column | int = 1) -> DataFrame:
     """Distinct values of ``value`` numbered ``start, start+1, ...`` by first appearance.
@@ -74,8 +94,7 @@ def first_appearance_ids(df: DataFrame, value: str, order_by: Sequence,
     row per value is numbered by :func:`number_rows`, so no task sees all values
     however many there are.
     """
-    first = (df.groupBy(value)
-               .agg(F.min(F.struct(*_cols(order_by))).alias("_first_seen")))
+    first = first_places(df, value, order_by)
     start_col = F.lit(start) if isinstance(start, int) else start
     numbered = number_rows(first, ["_first_seen"], "_appearance").withColumn(
         id_name, (F.col("_appearance") - 1 + start_col).cast("int"))

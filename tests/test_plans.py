@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from spendscope.operators.ordering import first_places
 from spendscope.plans import reports
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -38,3 +39,13 @@ def test_merchant_lookup_is_broadcast(spark, data_dir):
 def test_status_audit_reads_one_column(spark, data_dir):
     plan = _plan(reports.status_domain_audit(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<status:string>" in plan
+
+
+def test_first_places_are_found_without_sorting_all_rows(spark):
+    # Made-up rows; a missing line number comes first.
+    data = [("b.csv", 2, "x"), ("a.csv", 9, "x"), ("a.csv", 3, "x"), ("a.csv", 4, None), ("a.csv", None, "y")]
+    feed = spark.createDataFrame(data, "source_file string, source_line long, merchant_type string")
+    places = first_places(feed, "merchant_type", ("source_file", "source_line"))
+    assert "HashAggregate" in _plan(places)
+    found = places.orderBy("_first_seen").select("merchant_type").collect()
+    assert [r[0] for r in found] == ["y", "x", None]
