@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendscope import schema as S
 from spendscope.operators.joins import small_side
 from spendscope.operators.modeling import attach_merchant_id, merchant_dim
-from spendscope.operators.ordering import first_appearance_ids
+from spendscope.operators.ordering import first_appearance_ids, first_places
 
 
 def merge_merchant_dim(stored: DataFrame, clean: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def merge_merchant_dim(stored: DataFrame, clean: DataFrame) -> DataFrame:
     start is a scalar subquery, evaluated once.
     """
     stored_types = small_side(stored.select(F.col("merchant_type").alias("_stored_type")))
-    firsts = clean.groupBy("merchant_type").agg(
-        F.min(F.struct(*S.SOURCE_ORDER)).alias("_first"))
+    firsts = first_places(clean, "merchant_type", S.SOURCE_ORDER).withColumnRenamed("_first_seen", "_first")
     new_types = firsts.join(stored_types,
                             firsts["merchant_type"].eqNullSafe(stored_types["_stored_type"]),
                             "left_anti")
