@@ -181,14 +181,11 @@ def customer_spike_rate(rows: DataFrame, factor=S.SPIKE_FACTOR,
                         approved_value: str = S.APPROVED, segments: Segments = HOURLY) -> DataFrame:
     """Per customer with approved rows: approved rows, spikes and spikes per approved row.
 
-    Both counts are aggregated per customer before they are joined, so the
-    join sees one row per customer on each side.
+    Both are counted in one pass over the approved rows. Rows without a customer have
+    no history in common, so none of them is a spike.
     """
-    approved_counts = (approved(rows, approved_value=approved_value)
-                       .groupBy("customer_id").agg(F.count(F.lit(1)).alias("approved_count")))
-    spike_counts = (spend_spikes(rows, factor, ordered=False, segments=segments)
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("spike_count")))
-    joined = approved_counts.join(spike_counts, "customer_id", "left")
-    spikes_n = F.coalesce(F.col("spike_count"), F.lit(0)).cast("long")
-    return joined.select("customer_id", "approved_count", spikes_n.alias("spike_count"),
-                         (spikes_n / F.col("approved_count")).alias("spike_rate"))
+    with_prev = approved_with_previous(rows, approved_value, segments)
+    spike = spike_condition(factor) & F.col("customer_id").isNotNull()
+    counts = with_prev.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("approved_count"), F.count_if(spike).alias("spike_count"))
+    return counts.withColumn("spike_rate", F.col("spike_count") / F.col("approved_count"))

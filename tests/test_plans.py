@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from spendscope import schema as S
+from spendscope.operators import spikes
 from spendscope.operators.ordering import first_places
+from spendscope.operators.previous import WHOLE_KEYS
 from spendscope.plans import reports
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -49,3 +52,8 @@ def test_first_places_are_found_without_sorting_all_rows(spark):
     assert "HashAggregate" in _plan(places)
     found = places.orderBy("_first_seen").select("merchant_type").collect()
     assert [r[0] for r in found] == ["y", "x", None]
+
+
+def test_spike_rate_reads_its_rows_once(spark):
+    rate = spikes.customer_spike_rate(spark.createDataFrame([], S.CARD_TXN), segments=WHOLE_KEYS)
+    assert "Join" not in _plan(rate)
