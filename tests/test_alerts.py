@@ -177,3 +177,10 @@ def test_attempts_of_a_busy_customer_are_cut_by_day(spark):
     feed = _feed(spark, [_bought(f"T{i}", T0 + i * DAY) for i in range(5)])
     cells = alerts._in_cells(feed, 3600, WHOLE_KEYS).where("own")
     assert cells.select("cell").distinct().count() == 5
+
+
+def test_features_merge_the_history_once(spark):
+    feed = _feed(spark, [_bought("T1", T0), _bought("T2", T0 + HOUR)])
+    found = activity.activity_features(feed, feed.where("txn_id <> 'left out'"), WHOLE_KEYS)
+    assert "left out" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.txn_id, r.txns_24h) for r in found.collect()) == [("T1", 0), ("T2", 1)]
