@@ -1,17 +1,15 @@
 """Structured Streaming over delivery files: first copies, daily counts, spikes.
 
-Delivery files are picked up oldest first, a few per micro-batch. A stateful
-streaming aggregation keeps, per transaction id, the first row in
-(source_file, source_line) order and the micro-batch times at which the id
-was first and last seen. Its state holds every id seen, with no time limit,
-in the state store, and is checkpointed, so a restarted query resumes
-without losing or repeating ids. The aggregation is partial before its
-shuffle, so an id re-sent many times costs one state row.
-
-Each micro-batch hands the ids first seen in it to a ``foreachBatch`` sink:
-an id is new exactly when it was first seen at this batch's time. Sinks
-write one folder per batch id and overwrite it when a batch is replayed
-after a restart (a replayed batch keeps its recorded time), so every output
+Delivery files are picked up oldest first, a few per micro-batch. Each
+micro-batch keeps the first row per transaction id in (source_file,
+source_line) order, drops the ids that earlier batches stored, and stores the
+rest beside the stream's checkpoint. No id is forgotten, however old. A batch
+reads the ids seen so far as one column of a table, which costs far less than
+looking up and writing each id in a state store.
+
+The new rows go to a ``foreachBatch`` sink. The stored rows and the sinks' outputs
+have one folder per batch id, which is overwritten when a batch is replayed after
+a restart; a replayed batch looks only at the batches before it. So every output
 is exactly-once.
 """
 
@@ -28,17 +26,12 @@ from spendscope import schema as S
 from spendscope.functions import rules
 from spendscope.operators import spikes
 from spendscope.operators.cleaning import impute_rejected_amounts
+from spendscope.operators.ordering import keep_first
 from spendscope.operators.previous import with_previous
 from spendscope.session import cut_lineage
 
-_PAYLOAD = ("customer_id", "txn_ts", "amount_usd", "merchant_type", "status")
-
-# State of a streaming aggregation that must remember every key: kept in
-# RocksDB so it can exceed executor memory.
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
+# First copies as stored by batch.
+_STORED = T.StructType(S.CARD_TXN.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,63 +41,40 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .parquet(source))
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Per transaction id, the first row in (source_file, source_line) order.
-
-    In a streaming query ``current_timestamp()`` is the micro-batch's time,
-    so ``_first_seen`` and ``_last_seen`` are the times of the first and the
-    latest batch that held the id.
-    """
-    first = F.min(F.struct(*S.SOURCE_ORDER, *_PAYLOAD)).alias("_first")
-    stamped = stream.withColumn("_seen", F.current_timestamp())
-    agg = stamped.groupBy("txn_id").agg(
-        first, F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    return agg.select("txn_id", "_first.*", "_first_seen", "_last_seen")
-
-
-def newly_seen(batch: DataFrame) -> DataFrame:
-    """Rows of an updated-state batch whose id was first seen in this batch.
-
-    Every id in the batch was last seen now; it is new when it was also
-    first seen now.
-    """
-    return (batch.where(F.col("_first_seen") == F.col("_last_seen"))
-                 .select(*[f.name for f in S.CARD_TXN.fields]))
+def newly_seen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The first row of ``batch`` per transaction id that is not among the ids ``seen``."""
+    rows = batch.withColumn("_seen", F.lit(False))
+    if seen is not None:
+        rows = rows.unionByName(seen.select("txn_id", F.lit(True).alias("_seen")), allowMissingColumns=True)
+    # An id seen before stands ahead of all its copies.
+    return keep_first(rows, order_by=(F.desc("_seen"), *S.SOURCE_ORDER)).where(~F.col("_seen")).drop("_seen")
 
 
 def run_feed_stream(spark: SparkSession, source: str, checkpoint: str,
                     on_batch: Callable[[DataFrame, int], None],
-                    query_name: str = "feed_stream", files_per_batch: int = 1,
-                    partitions: int | None = None) -> None:
+                    query_name: str = "feed_stream", files_per_batch: int = 1) -> None:
     """Process every file now in ``source``, calling ``on_batch(new_rows, batch_id)``.
 
     Runs with an available-now trigger: it drains what has arrived and stops.
     Run again with the same ``checkpoint`` to resume with files that arrived
-    since. ``partitions`` sets the shuffle partitions of the stream (its
-    state partitions are fixed by the first run of a checkpoint); the
-    session's own setting is left as it was.
+    since. The rows seen first are kept in its folder ``first_copies``.
     """
-    for key, value in STATE_STORE_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    updates = first_copies(read_feed_stream(spark, source, files_per_batch))
+    firsts = f"{checkpoint.rstrip('/')}/first_copies"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on_batch(newly_seen(batch), batch_id)
-
-    # A streaming query runs on a copy of the session taken when it starts.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        query = (updates.writeStream.outputMode("update")
-                 .option("checkpointLocation", checkpoint)
-                 .queryName(query_name)
-                 .trigger(availableNow=True)
-                 .foreachBatch(handle)
-                 .start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        seen = None
+        if batch_id:
+            seen = (batch.sparkSession.read.schema(_STORED).parquet(firsts)
+                    .where(F.col("batch_id") < batch_id))
+        newly_seen(batch, seen).write.mode("overwrite").parquet(batch_path(firsts, batch_id))
+        on_batch(spark.read.schema(S.CARD_TXN).parquet(batch_path(firsts, batch_id)), batch_id)
+
+    query = (read_feed_stream(spark, source, files_per_batch).writeStream
+             .option("checkpointLocation", checkpoint)
+             .queryName(query_name)
+             .trigger(availableNow=True)
+             .foreachBatch(handle)
+             .start())
     query.awaitTermination()
     if query.exception():
         raise query.exception()

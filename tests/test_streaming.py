@@ -105,3 +105,13 @@ def test_replayed_batch_after_a_failed_sink_emits_no_id_twice(spark, tmp_path):
     want = rows(keep_first(frames[0].unionByName(frames[1])))
     assert_same_rows(got, want)
     assert len(got) == len({r[2] for r in got})
+
+
+def test_ids_seen_are_a_table_and_not_a_state_store(spark, tmp_path):
+    live, ck = str(tmp_path / "live"), str(tmp_path / "ck")
+    for i, name in enumerate(sorted(DAYS)):
+        _write_day(spark, name, DAYS[name], live, i + 1)
+    feed_stream.run_feed_stream(spark, live, ck, feed_stream.first_copy_sink(str(tmp_path / "firsts")))
+    assert not os.path.exists(f"{ck}/state")
+    seen = spark.read.parquet(f"{ck}/first_copies").select("txn_id", "batch_id")
+    assert sorted(rows(seen)) == [("T1", 0), ("T2", 0), ("T3", 0), ("T4", 0), ("T5", 1), ("T6", 1)]
