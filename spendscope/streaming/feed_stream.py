@@ -146,10 +146,10 @@ def spike_sink(work: str):
 
     A new row can only change the report from its own place in its
     customer's timeline onwards (it may become a later row's predecessor).
-    So each batch recomputes, for the customers it touched, their approved
-    rows dated on or after the batch's earliest new date (and rows without a
-    time, which come last), seeded with each customer's last approved row
-    before that date. Seeds come from a small table holding each customer's
+    So each batch recomputes, for each customer it touched, the approved
+    rows dated on or after that customer's earliest new date (and rows without
+    a time, which come last), seeded with the customer's last approved row
+    before that date. One customer's late row leaves the others' history alone. Seeds come from a small table holding each customer's
     last approved row per day, refreshed for the dates a batch touches. Work
     per batch is bounded by how late rows arrive, not by the history length.
 
@@ -186,15 +186,15 @@ def spike_sink(work: str):
 
         start = timed[0] if timed else _AFTER_ALL_DATES
         in_range = (F.col("txn_date") >= F.lit(start)) | F.col("txn_date").isNull()
-        affected = new.select("customer_id").distinct()
+        day = F.coalesce("txn_date", F.lit(_AFTER_ALL_DATES))
+        affected = cut_lineage(new.groupBy("customer_id").agg(F.min(day).alias("since")))
         seeds = (spark.read.schema(_DAY_LAST).parquet(days_dir)
-                 .where(F.col("txn_date") < F.lit(start))
-                 .join(affected, "customer_id", "left_semi")
+                 .join(affected, "customer_id").where(F.col("txn_date") < F.col("since"))
                  .groupBy("customer_id")
                  .agg(F.max_by("last", F.struct("last.txn_ts", "last.txn_id")).alias("s"))
                  .select("customer_id", "s.txn_id", "s.txn_ts", "s.amount_usd",
                          F.lit(True).alias("_seed")))
-        timeline = (stored.where(in_range).join(affected, "customer_id", "left_semi")
+        timeline = (stored.where(in_range).join(affected, "customer_id").where(day >= F.col("since"))
                     .select("customer_id", "txn_id", "txn_ts", "amount_usd",
                             F.lit(False).alias("_seed"))
                     .unionByName(seeds))
@@ -204,10 +204,12 @@ def spike_sink(work: str):
                  .select(*spikes.REPORT_COLUMNS)
                  .withColumn("txn_date", F.to_date("txn_ts")))
 
-        previous = spark.read.schema(_REPORT).parquet(report_dir).where(in_range)
-        kept = (previous.where(F.col("txn_id").isNotNull())
-                .join(affected, "customer_id", "left_anti"))
-        dates = previous.select("txn_date").unionByName(fresh.select("txn_date")).distinct()
+        previous = (spark.read.schema(_REPORT).parquet(report_dir)
+                    .where(in_range & F.col("txn_id").isNotNull()))
+        kept = (previous.join(affected, "customer_id", "left")
+                .where(F.col("since").isNull() | (day < F.col("since"))))
+        # Every spike, earlier or new, is a stored row.
+        dates = stored.where(in_range).select("txn_date").distinct()
         markers = dates.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                  for f in S.SPIKE_REPORT.fields], "txn_date")
         merged = cut_lineage(kept.select(*[f.name for f in _REPORT.fields])

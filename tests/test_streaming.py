@@ -14,6 +14,7 @@ from spendscope import schema as S
 from spendscope.operators import spikes
 from spendscope.operators.cleaning import clean_rows
 from spendscope.operators.ordering import keep_first
+from spendscope.operators.previous import with_previous
 from spendscope.streaming import feed_stream
 
 T = dt.datetime(2026, 6, 1, 9, 0)
@@ -115,3 +116,26 @@ def test_ids_seen_are_a_table_and_not_a_state_store(spark, tmp_path):
     assert not os.path.exists(f"{ck}/state")
     seen = spark.read.parquet(f"{ck}/first_copies").select("txn_id", "batch_id")
     assert sorted(rows(seen)) == [("T1", 0), ("T2", 0), ("T3", 0), ("T4", 0), ("T5", 1), ("T6", 1)]
+
+
+def test_a_late_row_recomputes_its_own_customer_only(spark, tmp_path, monkeypatch):
+    def day(txn, customer, days, amount):
+        return ("f", 2, txn, customer, T + dt.timedelta(days=days), Decimal(amount), "internacional", "aprobada")
+
+    # Made-up rows: A's late row A2 follows A1; B only goes on after B3.
+    first = [day("A1", "A", 0, "1.00"), day("A3", "A", 2, "9.00"),
+             day("B1", "B", 0, "1.00"), day("B2", "B", 1, "6.00"), day("B3", "B", 2, "7.00")]
+    second = [day("A2", "A", 1, "8.00"), day("B4", "B", 3, "70.00")]
+    compared = []
+
+    def recording(timeline, **options):
+        compared.append(sorted(r[0] for r in timeline.select("txn_id").collect()))
+        return with_previous(timeline, **options)
+
+    monkeypatch.setattr(feed_stream, "with_previous", recording)
+    sink = feed_stream.spike_sink(str(tmp_path / "w"))
+    for batch_id, new in enumerate((first, second)):
+        sink(spark.createDataFrame(new, S.CARD_TXN), batch_id)
+    # B3 is there as the row before B4.
+    assert compared[1] == ["A1", "A2", "A3", "B3", "B4"]
+    assert [r[0] for r in rows(feed_stream.read_spike_report(spark, str(tmp_path / "w")))] == ["A2", "B2", "B4"]
