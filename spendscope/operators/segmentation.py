@@ -39,7 +39,8 @@ def customer_segments(history: DataFrame, segments: int = 8, seed: int = 1) -> D
     k-means runs until its centres stand still. There are fewer segments only if there
     are fewer different points; none is empty.
     """
-    customers = cut_lineage(_as_points(customer_measures(history)))
+    # The history is merged once, though the scaling reads the measures before the points do.
+    customers = cut_lineage(_as_points(cut_lineage(customer_measures(history))))
     wanted = min(segments, customers.select("point").distinct().limit(segments).count())
     grouped = customers.withColumn("cluster", F.lit(0))
     while wanted > 1:

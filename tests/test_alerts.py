@@ -165,6 +165,13 @@ def test_customers_lie_nearest_to_their_own_segment(spark):
     assert found.groupby("segment").avg_usd.mean().is_monotonic_increasing
 
 
+def test_segments_read_the_history_once(spark, monkeypatch):
+    scaled, scale = [], segmentation._as_points
+    monkeypatch.setattr(segmentation, "_as_points", lambda customers: scaled.append(customers) or scale(customers))
+    segmentation.customer_segments(_feed(spark, [_bought("T1", T0), _bought("T2", T0, "99.00", customer="B")]))
+    assert scaled[0].inputFiles()  # stored measures, and not a plan over the feed
+
+
 def test_few_customers_have_few_segments(spark):
     same = [_bought("T1", T0), _bought("T2", T0, customer="B"), _bought("T3", T0, "99.00", customer="C")]
     found = rows(segmentation.customer_segments(_feed(spark, same)).select("customer_id", "segment"))
