@@ -43,11 +43,13 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 def newly_seen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The first row of ``batch`` per transaction id that is not among the ids ``seen``."""
-    rows = batch.withColumn("_seen", F.lit(False))
-    if seen is not None:
-        rows = rows.unionByName(seen.select("txn_id", F.lit(True).alias("_seen")), allowMissingColumns=True)
-    # An id seen before stands ahead of all its copies.
-    return keep_first(rows, order_by=(F.desc("_seen"), *S.SOURCE_ORDER)).where(~F.col("_seen")).drop("_seen")
+    firsts = keep_first(batch)
+    if seen is None:
+        return firsts
+    # The ids seen are compared last and alone: they outnumber the batch, and wide rows are slow to sort.
+    new = firsts.join(seen.select("txn_id"), "txn_id", "left_anti").select(*batch.columns)
+    # A join never matches a missing id, which counts as one id.
+    return new if seen.where(F.col("txn_id").isNull()).isEmpty() else new.where(F.col("txn_id").isNotNull())
 
 
 def run_feed_stream(spark: SparkSession, source: str, checkpoint: str,

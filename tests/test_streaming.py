@@ -139,3 +139,18 @@ def test_a_late_row_recomputes_its_own_customer_only(spark, tmp_path, monkeypatc
     # B3 is there as the row before B4.
     assert compared[1] == ["A1", "A2", "A3", "B3", "B4"]
     assert [r[0] for r in rows(feed_stream.read_spike_report(spark, str(tmp_path / "w")))] == ["A2", "B2", "B4"]
+
+
+def test_ids_seen_are_compared_alone_and_a_missing_id_counts_as_one(spark):
+    # Made-up rows: T1 and the row without an id came in an earlier batch.
+    def batch(*ids):
+        return spark.createDataFrame([("f", i + 2, txn, "A", T, Decimal("1.00"), "internacional", "aprobada")
+                                      for i, txn in enumerate(ids)], S.CARD_TXN)
+
+    new = batch("T1", None, "T2", None, "T2", "T3")
+    found = feed_stream.newly_seen(new, batch("T1", None))
+    assert sorted(rows(found.select("txn_id", "source_line"))) == [("T2", 4), ("T3", 7)]
+    # Before, each id seen was sorted as a row with all of the batch's columns.
+    assert "Union" not in found._jdf.queryExecution().toString()
+    kept = feed_stream.newly_seen(new, batch("T1")).select("txn_id", "source_line")
+    assert sorted(rows(kept), key=str) == [("T2", 4), ("T3", 7), (None, 3)]
