@@ -8,7 +8,7 @@ from spendscope import schema as S
 from spendscope.operators import spikes
 from spendscope.operators.ordering import first_places
 from spendscope.operators.previous import WHOLE_KEYS
-from spendscope.plans import reports
+from spendscope.plans import jobs, reports
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                     "MapInPandas")
@@ -57,3 +57,11 @@ def test_first_places_are_found_without_sorting_all_rows(spark):
 def test_spike_rate_reads_its_rows_once(spark):
     rate = spikes.customer_spike_rate(spark.createDataFrame([], S.CARD_TXN), segments=WHOLE_KEYS)
     assert "Join" not in _plan(rate)
+
+
+def test_review_signals_are_searched_for_once(spark, data_dir, monkeypatch):
+    plans, in_cases = [], jobs.alerts.in_cases
+    monkeypatch.setattr(jobs.alerts, "in_cases", lambda found: plans.append(_plan(found)) or in_cases(found))
+    jobs.fraud_review_cases(spark, str(data_dir / "odd"))
+    # Cases read the alerts more than once, so these must be stored rows by then.
+    assert len(plans) == 1 and "Window" not in plans[0] and "Aggregate" not in plans[0]
